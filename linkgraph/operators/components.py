@@ -79,21 +79,27 @@ def star_forest(
     *,
     max_iterations: int = 100,
     work_dir: str | None = None,
+    durable_every: int = 4,
     on_round: Callable[[int, int, int], None] | None = None,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> tuple[DataFrame, int, bool, str]:
     """Contract canonical links (hi, lo) into stars: each hi points at its centre.
 
     A pass is a large-star step followed by a small-star step; the loop ends
-    after the first pass in which neither step changed a link.  Returns
-    (state, passes, converged, work_dir).  Restarting with the same
-    ``work_dir`` resumes after the last completed step.
+    after the first pass in which neither step changed a link.  The state is
+    written durably every ``durable_every`` steps and at the end (cached in
+    between), and a restart with the same ``work_dir`` resumes after the
+    last written step.  Returns (state, passes, converged, work_dir).
     """
     spark = links.sparkSession
-    store = RoundStore(spark, work_dir or storage.new_work_dir(spark, "stars"), LINK_SCHEMA)
+    store = RoundStore(
+        spark, work_dir or storage.new_work_dir(spark, "stars"), LINK_SCHEMA, durable_every
+    )
     progress = store.load_progress()
     if progress is None:
-        metrics = store.write(links.select("hi", "lo"), 0, F.count(F.lit(1)).alias("rows"))
+        metrics = store.save(
+            links.select("hi", "lo"), 0, F.count(F.lit(1)).alias("rows"), force_durable=True
+        )
         progress = {"step": 0, "rows": int(metrics["rows"]), "changed": 0, "converged": False}
         store.save_progress(progress)
     step, rows = int(progress["step"]), int(progress["rows"])
@@ -102,16 +108,18 @@ def star_forest(
         current = store.read(step)
         if step % 2 == 0:
             hot = find_hot_keys(current, "lo", rows, min_rows=min_hot_rows)
+            # No distinct here: repeats cannot change the small-star step
+            # that follows, whose own output is deduplicated.
             out = _large_star(current, hot)
         else:
             hot = find_hot_keys(current, "hi", rows, min_rows=min_hot_rows)
             out = _small_star(current, hot)
         obs = Observation(f"star-step-{uuid.uuid4().hex}")
-        out = out.observe(obs, F.count_if("changed").alias("changed"))
-        metrics = store.write(
-            out.select("hi", "lo").distinct(), step + 1, F.count(F.lit(1)).alias("rows")
-        )
-        changed = int(obs.get["changed"])
+        out = out.observe(obs, F.count_if("changed").alias("changed")).select("hi", "lo")
+        if step % 2 == 1:
+            out = out.distinct()
+        metrics = store.save(out, step + 1, F.count(F.lit(1)).alias("rows"))
+        changed = int(store.observed(obs, step + 1)["changed"])
         rows = int(metrics["rows"])
         step += 1
         if step % 2 == 1:
@@ -119,12 +127,18 @@ def star_forest(
         else:
             pass_changes += changed
             done = pass_changes == 0
-        store.save_progress(
-            {"step": step, "rows": rows, "changed": pass_changes, "converged": done}
-        )
+        if store.is_durable(step):
+            store.save_progress(
+                {"step": step, "rows": rows, "changed": pass_changes, "converged": done}
+            )
         store.discard(step - 1)
         if on_round is not None:
             on_round(step, changed, rows)
+    if not store.is_durable(step):
+        final = store.read(step)
+        store.save(final, step, force_durable=True)
+        store.save_progress({"step": step, "rows": rows, "changed": pass_changes, "converged": done})
+        store._cached.pop(step).unpersist()
     return store.read(step), step // 2, done, store.work_dir
 
 
@@ -135,6 +149,7 @@ def connected_components(
     max_iterations: int = 100,
     allow_partial: bool = False,
     work_dir: str | None = None,
+    durable_every: int = 4,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
@@ -144,7 +159,10 @@ def connected_components(
     the other end.  ``method="star"`` (default) contracts stars;
     ``method="propagate"`` runs the propagation rounds of
     ``linkgraph.operators.graph`` to their fixed point.  Raises
-    ``NotConverged`` at the round limit unless ``allow_partial``.
+    ``NotConverged`` at the round limit unless ``allow_partial``.  The
+    working state is written under ``work_dir`` (a fresh folder in the
+    session's checkpoint folder by default) every ``durable_every`` steps;
+    rerunning with the same ``work_dir`` resumes from there.
     """
     if method == "propagate":
         result = converge(
@@ -158,7 +176,7 @@ def connected_components(
         raise ValueError(f"unknown method {method!r}")
     state, passes, done, _ = star_forest(
         canonical_links(edges), max_iterations=max_iterations, work_dir=work_dir,
-        min_hot_rows=min_hot_rows,
+        durable_every=durable_every, min_hot_rows=min_hot_rows,
     )
     if not done and not allow_partial:
         raise NotConverged(f"labels not final after {max_iterations} passes")

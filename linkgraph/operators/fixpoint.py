@@ -75,7 +75,7 @@ def converge(
     store = RoundStore(spark, work_dir or storage.new_work_dir(spark, "propagation"), STATE_SCHEMA)
     progress = store.load_progress()
     if progress is None:
-        metrics = store.write(
+        metrics = store.save(
             state.select("node", "neighbor"), 0, F.count(F.lit(1)).alias("rows")
         )
         progress = {"round": 0, "rows": int(metrics["rows"]), "rounds": [], "converged": False}
@@ -96,8 +96,8 @@ def converge(
             removed_expr().alias("removed"),
             F.count_if(F.col("in_new")).alias("rows"),
         )
-        store.write(flags.where(F.col("in_new")).select("node", "neighbor"), step + 1)
-        metrics = obs.get
+        store.save(flags.where(F.col("in_new")).select("node", "neighbor"), step + 1)
+        metrics = store.observed(obs, step + 1)
         added, removed = int(metrics["added"]), int(metrics["removed"])
         rows = int(metrics["rows"])
         step += 1

@@ -1,10 +1,13 @@
-"""Durable per-round state for iterative jobs.
+"""Per-round state for iterative jobs.
 
-Each completed round is written as a parquet table in the job's working
-folder, followed by a small JSON manifest recording the round number and the
-statistics gathered so far.  Reading the table back cuts the lineage, and a
-restarted job reads the manifest to continue from the last completed round.
-Only folders written by this process are deleted.
+A round's result is kept in the executors' cache (memory, spilling to disk)
+and, every ``durable_every`` rounds, written as a parquet table in the job's
+working folder under the shared checkpoint folder.  A cached round whose
+blocks are lost with an executor is recomputed from the last written table,
+so the lineage never spans more than ``durable_every`` rounds.  Each written
+table is followed by a small JSON manifest; a restarted job reads it and
+continues from the last written round.  Only folders written by this
+process are deleted.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from linkgraph import storage
@@ -20,32 +24,64 @@ from linkgraph import storage
 class RoundStore:
     """Round tables ``round-00000``, ``round-00001``, ... plus a manifest."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, schema: str):
+    def __init__(self, spark: SparkSession, work_dir: str, schema: str, durable_every: int = 1):
+        if durable_every < 1:
+            raise ValueError("durable_every must be 1 or more")
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.schema = schema
+        self.durable_every = durable_every
         self._written: set[int] = set()
+        self._cached: dict[int, DataFrame] = {}
 
     def path(self, step: int) -> str:
         return f"{self.work_dir}/round-{step:05d}"
 
-    def write(self, df: DataFrame, step: int, *metrics) -> dict:
-        """Write one round's table and return the observed metrics."""
-        result: dict = {}
+    def is_durable(self, step: int) -> bool:
+        return step % self.durable_every == 0
+
+    def save(self, df: DataFrame, step: int, *metrics, force_durable: bool = False) -> dict:
+        """Materialise round ``step`` and return the observed metrics.
+
+        The round is written durably when ``step`` is a multiple of
+        ``durable_every`` (or ``force_durable``), and cached otherwise.
+        """
+        obs = None
         if metrics:
             obs = Observation(f"round-{uuid.uuid4().hex}")
             df = df.observe(obs, *metrics)
-        df.write.mode("overwrite").parquet(self.path(step))
-        self._written.add(step)
-        if metrics:
-            result = dict(obs.get)
-        return result
+        if force_durable or self.is_durable(step):
+            df.write.mode("overwrite").parquet(self.path(step))
+            self._written.add(step)
+        else:
+            cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.count()
+            self._cached[step] = cached
+        return self.observed(obs, step) if obs is not None else {}
+
+    def observed(self, obs: Observation, step: int) -> dict:
+        """Metrics of an observation made while materialising ``step``.
+
+        A plan over no partitions never reports its metrics; that only
+        happens when the round is empty, where every count is 0.
+        """
+        try:
+            return dict(obs.get)
+        except Exception:
+            if self.read(step).limit(1).count() != 0:
+                raise
+            return _ZeroCounts()
 
     def read(self, step: int) -> DataFrame:
+        if step in self._cached:
+            return self._cached[step]
         return self.spark.read.schema(self.schema).parquet(self.path(step))
 
     def discard(self, step: int) -> None:
-        """Delete a round table written earlier by this process."""
+        """Release a round materialised earlier by this process."""
+        cached = self._cached.pop(step, None)
+        if cached is not None:
+            cached.unpersist()
         if step in self._written:
             storage.delete(self.spark, self.path(step))
             self._written.discard(step)
@@ -56,3 +92,10 @@ class RoundStore:
     def load_progress(self) -> dict | None:
         text = storage.read_text(self.spark, f"{self.work_dir}/progress.json")
         return json.loads(text) if text else None
+
+
+class _ZeroCounts(dict):
+    """Metrics of an empty table: every count is 0."""
+
+    def __missing__(self, key):
+        return 0

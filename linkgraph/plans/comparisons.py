@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkgraph.operators.compare import diff_components, validate_components
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.incremental import extend_labels
+from linkgraph.plans.sql_parts import LEGACY_CTE, labels_cte
 from linkgraph.plans.tables import link_edges, read_table
 from linkgraph.sources.legacy import legacy_labels
 
@@ -105,3 +106,61 @@ def clustering_agreement_job(spark: SparkSession, tables: str) -> DataFrame:
         "nodes bigint, pairs_ours bigint, pairs_legacy bigint, pairs_both bigint, "
         "precision double, recall double",
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating each result.
+_UPDATED = "(SELECT src, dst FROM link_edges UNION ALL SELECT src, dst FROM link_events)"
+
+
+def _diff_sql(left: str, right: str) -> str:
+    return f"""
+SELECT coalesce(l.node, r.node)::BIGINT AS node, l.component_id::BIGINT AS left_id,
+       r.component_id::BIGINT AS right_id
+FROM {left} l FULL JOIN {right} r ON l.node = r.node
+WHERE l.component_id IS DISTINCT FROM r.component_id OR l.node IS NULL OR r.node IS NULL"""
+
+
+DIFF_COMPONENTS_SQL = f"""
+WITH RECURSIVE {labels_cte("link_edges", "lbl")}, {labels_cte(_UPDATED, "upd")}
+{_diff_sql("lbl", "upd")} ORDER BY node"""
+
+COMPONENT_CHANGES_SINCE_SQL = f"""
+WITH RECURSIVE
+{labels_cte("(SELECT src, dst FROM link_edges WHERE linked_at < TIMESTAMPTZ '2026-04-01 00:00:00+00')", "old")},
+{labels_cte("link_edges", "lbl")}
+{_diff_sql("old", "lbl")} ORDER BY node"""
+
+LEGACY_LABELS_SQL = f"WITH {LEGACY_CTE} SELECT node, component_id FROM legacy"
+
+LEGACY_LABEL_DIFF_SQL = f"""
+WITH RECURSIVE {labels_cte("link_edges", "lbl")}, {LEGACY_CTE}
+{_diff_sql("lbl", "legacy")} ORDER BY node"""
+
+VALIDATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {labels_cte("link_edges", "lbl")}, {labels_cte(_UPDATED, "upd")}, {LEGACY_CTE},
+d1 AS ({_diff_sql("lbl", "upd")}), d2 AS ({_diff_sql("lbl", "legacy")})
+SELECT 'snapshot_vs_updated' AS check_name, count(*)::BIGINT AS mismatches, count(*) = 0 AS ok FROM d1
+UNION ALL
+SELECT 'snapshot_vs_legacy', count(*)::BIGINT, count(*) = 0 FROM d2"""
+
+_BOTH_SIDES = f"""
+{labels_cte("link_edges", "lbl")}, {LEGACY_CTE},
+both_sides AS (SELECT l.node, l.component_id, g.component_id AS legacy_id
+               FROM lbl l JOIN legacy g USING (node))"""
+
+CLUSTER_OVERLAP_SQL = f"""
+WITH RECURSIVE {_BOTH_SIDES}
+SELECT component_id, legacy_id, count(*)::BIGINT AS nodes FROM both_sides GROUP BY 1, 2"""
+
+CLUSTERING_AGREEMENT_SQL = f"""
+WITH RECURSIVE {_BOTH_SIDES},
+cells AS (SELECT component_id, legacy_id, count(*) AS n FROM both_sides GROUP BY 1, 2),
+ours AS (SELECT sum(n) AS n FROM cells GROUP BY component_id),
+theirs AS (SELECT sum(n) AS n FROM cells GROUP BY legacy_id),
+t AS (SELECT (SELECT coalesce(sum(n), 0) FROM cells) AS nodes,
+             (SELECT coalesce(sum(n * (n - 1) / 2), 0) FROM ours) AS po,
+             (SELECT coalesce(sum(n * (n - 1) / 2), 0) FROM theirs) AS pl,
+             (SELECT coalesce(sum(n * (n - 1) / 2), 0) FROM cells) AS pb)
+SELECT nodes::BIGINT AS nodes, po::BIGINT AS pairs_ours, pl::BIGINT AS pairs_legacy,
+       pb::BIGINT AS pairs_both, CASE WHEN po > 0 THEN pb / po END::DOUBLE AS precision,
+       CASE WHEN pl > 0 THEN pb / pl END::DOUBLE AS recall FROM t"""

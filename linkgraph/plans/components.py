@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.tagging import attach, label_of
 from linkgraph.plans.propagation import link_labels
+from linkgraph.plans.sql_parts import labels_cte
 from linkgraph.plans.tables import link_edges
 from linkgraph.functions.ids import strict_long
 
@@ -134,3 +135,59 @@ def high_score_components_job(spark: SparkSession, tables: str, min_score: float
     """Components using only rows with score >= 0.9."""
     edges = link_edges(spark, tables).where(F.col("score") >= F.lit(min_score))
     return connected_components(edges)
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating each result.
+_LABELS = labels_cte("link_edges")
+
+COMPONENT_SIZES_SQL = f"""
+WITH RECURSIVE {_LABELS}
+SELECT component_id, count(*)::BIGINT AS num_nodes FROM labels GROUP BY component_id"""
+
+COMPONENT_SIZE_HISTOGRAM_SQL = f"""
+WITH RECURSIVE {_LABELS},
+sizes AS (SELECT component_id, count(*) AS n FROM labels GROUP BY component_id)
+SELECT n::BIGINT AS num_nodes, count(*)::BIGINT AS components FROM sizes GROUP BY n"""
+
+LARGEST_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_LABELS},
+sizes AS (SELECT component_id, count(*)::BIGINT AS num_nodes FROM labels GROUP BY component_id)
+SELECT row_number() OVER (ORDER BY num_nodes DESC, component_id)::BIGINT AS rank,
+       component_id, num_nodes
+FROM sizes ORDER BY num_nodes DESC, component_id LIMIT 10"""
+
+GIANT_COMPONENT_SHARE_SQL = f"""
+WITH RECURSIVE {_LABELS},
+sizes AS (SELECT component_id, count(*)::BIGINT AS num_nodes FROM labels GROUP BY component_id),
+top AS (SELECT * FROM sizes ORDER BY num_nodes DESC, component_id LIMIT 1)
+SELECT component_id, num_nodes, (SELECT count(*) FROM labels)::BIGINT AS total_nodes,
+       num_nodes / (SELECT count(*) FROM labels)::DOUBLE AS share FROM top"""
+
+EDGES_BY_COMPONENT_SQL = f"""
+WITH RECURSIVE {_LABELS}
+SELECT e.edge_id, e.src, e.dst, l.component_id
+FROM link_edges e LEFT JOIN labels l ON l.node = coalesce(e.src, e.dst)"""
+
+COMPONENT_EDGE_COUNTS_SQL = f"""
+WITH RECURSIVE {_LABELS},
+sizes AS (SELECT component_id, count(*) AS n FROM labels GROUP BY component_id),
+pairs AS (SELECT l.component_id, count(*) AS p FROM (
+            SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM link_edges
+            WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst) q
+          JOIN labels l ON l.node = q.a GROUP BY 1),
+rws AS (SELECT l.component_id, count(*) AS r FROM link_edges e
+        JOIN labels l ON l.node = coalesce(e.src, e.dst) GROUP BY 1)
+SELECT s.component_id, s.n::BIGINT AS num_nodes, coalesce(p.p, 0)::BIGINT AS num_pairs,
+       coalesce(r.r, 0)::BIGINT AS num_rows,
+       CASE WHEN s.n > 1 THEN coalesce(p.p, 0) / (s.n * (s.n - 1) / 2.0) END::DOUBLE AS density
+FROM sizes s LEFT JOIN pairs p USING (component_id) LEFT JOIN rws r USING (component_id)"""
+
+COMPONENT_TIME_SPAN_SQL = f"""
+WITH RECURSIVE {_LABELS}
+SELECT l.component_id, count(*)::BIGINT AS num_rows, min(e.linked_at) AS first_linked_at,
+       max(e.linked_at) AS last_linked_at
+FROM link_edges e JOIN labels l ON l.node = coalesce(e.src, e.dst) GROUP BY 1"""
+
+HIGH_SCORE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {labels_cte("(SELECT src, dst FROM link_edges WHERE score >= 0.9)")}
+SELECT node, component_id FROM labels"""

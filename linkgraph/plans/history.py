@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.incremental import extend_labels
+from linkgraph.plans.sql_parts import labels_cte
 from linkgraph.plans.tables import link_edges
 
 # Month ends of the first half of 2026, reported by the monthly jobs.
@@ -91,3 +92,33 @@ def label_history_by_month_job(spark: SparkSession, tables: str) -> DataFrame:
         F.min("as_of").alias("valid_from"),
         F.max("as_of").alias("valid_to"),
     ).select("node", "component_id", "valid_from", "valid_to")
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating each result.
+def _month_labels_sql() -> str:
+    ctes = []
+    selects = []
+    for i, day in enumerate(MONTH_ENDS):
+        cutoff = _cutoff(day).strftime("%Y-%m-%d %H:%M:%S+00")
+        ctes.append(labels_cte(
+            f"(SELECT src, dst FROM link_edges WHERE linked_at < TIMESTAMPTZ '{cutoff}')", f"m{i}"
+        ))
+        selects.append(f"SELECT DATE '{day.isoformat()}' AS as_of, node, component_id FROM m{i}")
+    return ",".join(ctes) + ",\nsnap AS (" + "\nUNION ALL ".join(selects) + ")"
+
+
+COMPONENT_GROWTH_BY_MONTH_SQL = f"""
+WITH RECURSIVE {_month_labels_sql()},
+sizes AS (SELECT as_of, component_id, count(*) AS n FROM snap GROUP BY 1, 2)
+SELECT as_of, sum(n)::BIGINT AS num_nodes, count(*)::BIGINT AS components, max(n)::BIGINT AS largest
+FROM sizes GROUP BY as_of"""
+
+LABEL_HISTORY_BY_MONTH_SQL = f"""
+WITH RECURSIVE {_month_labels_sql()},
+idx AS (SELECT *, (year(as_of) * 12 + month(as_of)) AS mi FROM snap),
+marked AS (SELECT *, CASE WHEN lag(component_id) OVER w IS DISTINCT FROM component_id
+                            OR lag(mi) OVER w <> mi - 1 OR lag(mi) OVER w IS NULL THEN 1 ELSE 0 END AS st
+           FROM idx WINDOW w AS (PARTITION BY node ORDER BY as_of)),
+runs AS (SELECT *, sum(st) OVER (PARTITION BY node ORDER BY as_of) AS run FROM marked)
+SELECT node, min(component_id) AS component_id, min(as_of) AS valid_from, max(as_of) AS valid_to
+FROM runs GROUP BY node, run"""

@@ -10,6 +10,7 @@ from linkgraph import storage
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.incremental import apply_changes, extend_labels, label_changes
 from linkgraph.plans.comparisons import event_edges
+from linkgraph.plans.sql_parts import labels_cte
 from linkgraph.plans.tables import link_edges, output_folder, write_table
 
 
@@ -59,5 +60,18 @@ def resume_components_job(
     target = f"{work}/labels"
     if storage.exists(spark, target):
         return spark.read.parquet(target)
-    labels = connected_components(link_edges(spark, tables), work_dir=f"{work}/rounds")
+    labels = connected_components(
+        link_edges(spark, tables), work_dir=f"{work}/rounds", durable_every=1
+    )
     return write_table(labels, target)
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating each result.
+INCREMENTAL_LABEL_MERGE_SQL = f"""
+WITH RECURSIVE {labels_cte("link_edges", "old")},
+{labels_cte("(SELECT src, dst FROM link_edges UNION ALL SELECT src, dst FROM link_events)", "new")}
+SELECT n.node, n.component_id, o.component_id AS previous_id
+FROM new n LEFT JOIN old o USING (node)
+WHERE o.component_id IS DISTINCT FROM n.component_id"""
+
+RESUME_COMPONENTS_SQL = f"WITH RECURSIVE {labels_cte('link_edges')} SELECT node, component_id FROM labels"

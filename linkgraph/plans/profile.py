@@ -18,14 +18,22 @@ from linkgraph.operators.tagging import attach
 from linkgraph.plans.components import component_sizes
 from linkgraph.plans.tables import link_edges, read_table
 
-_BOTH = F.col("src").isNotNull() & F.col("dst").isNotNull()
-_LINK = _BOTH & (F.col("src") != F.col("dst"))
+
+
+def _both():
+    """Both ends present."""
+    return F.col("src").isNotNull() & F.col("dst").isNotNull()
+
+
+def _link():
+    """Both ends present and different: a link between two records."""
+    return _both() & (F.col("src") != F.col("dst"))
 
 
 def endpoint_rows(edges: DataFrame) -> DataFrame:
     """One row per (row, distinct non-NULL end): node, other (NULL for loops and lone ends)."""
-    other_of_src = F.when(_LINK, F.col("dst"))
-    other_of_dst = F.when(_LINK, F.col("src"))
+    other_of_src = F.when(_link(), F.col("dst"))
+    other_of_dst = F.when(_link(), F.col("src"))
     pairs = edges.select(
         F.inline(
             F.array(
@@ -83,7 +91,7 @@ def top_hubs_job(spark: SparkSession, tables: str, top: int = 20) -> DataFrame:
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
-    return edges.where(_LINK).withColumns(
+    return edges.where(_link()).withColumns(
         {"node_a": F.least("src", "dst"), "node_b": F.greatest("src", "dst")}
     )
 
@@ -114,8 +122,8 @@ def edge_quality_report_job(spark: SparkSession, tables: str) -> DataFrame:
     basic = edges.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("src").isNull() | F.col("dst").isNull()).alias("null_end_rows"),
-        F.count_if(_BOTH & (F.col("src") == F.col("dst"))).alias("loop_rows"),
-        F.count_if(_LINK).alias("link_rows"),
+        F.count_if(_both() & (F.col("src") == F.col("dst"))).alias("loop_rows"),
+        F.count_if(_link()).alias("link_rows"),
     ).first()
     distinct_rows = edges.distinct().count()
     distinct_pairs = _pairs(edges).select("node_a", "node_b").distinct().count()
@@ -234,3 +242,58 @@ def approx_heavy_endpoints_job(
     return counted.where(F.col("est_rows") >= F.lit(cutoff)).select(
         "node", F.col("est_rows").cast("bigint").alias("est_rows")
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating each result.
+_ENDS = """
+ends AS (SELECT src AS node, CASE WHEN src <> dst THEN dst END AS other FROM link_edges WHERE src IS NOT NULL
+         UNION ALL
+         SELECT dst, CASE WHEN src <> dst THEN src END FROM link_edges
+         WHERE dst IS NOT NULL AND src IS DISTINCT FROM dst),
+deg AS (SELECT node, count(DISTINCT other)::BIGINT AS degree, count(*)::BIGINT AS rows
+        FROM ends GROUP BY node)"""
+
+VERTEX_DEGREES_SQL = f"WITH {_ENDS} SELECT node, degree, rows FROM deg"
+
+DEGREE_HISTOGRAM_SQL = f"WITH {_ENDS} SELECT degree, count(*)::BIGINT AS nodes FROM deg GROUP BY degree"
+
+TOP_HUBS_SQL = f"""
+WITH {_ENDS}
+SELECT row_number() OVER (ORDER BY degree DESC, node)::BIGINT AS rank, node, degree
+FROM deg ORDER BY degree DESC, node LIMIT 20"""
+
+_PAIRS = """
+pairs AS (SELECT least(src, dst) AS node_a, greatest(src, dst) AS node_b, * FROM link_edges
+          WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst)"""
+
+DUPLICATE_PAIRS_SQL = f"""
+WITH {_PAIRS}
+SELECT node_a, node_b, count(*)::BIGINT AS rows, count(DISTINCT edge_id)::BIGINT AS edge_ids,
+       count(DISTINCT rule)::BIGINT AS rules
+FROM pairs GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+CANONICAL_PAIRS_SQL = f"""
+WITH {_PAIRS}
+SELECT node_a, node_b, count(*)::BIGINT AS rows, min(linked_at) AS first_linked_at,
+       max(linked_at) AS last_linked_at
+FROM pairs GROUP BY 1, 2"""
+
+EDGE_QUALITY_REPORT_SQL = f"""
+WITH {_PAIRS}
+SELECT (SELECT count(*) FROM link_edges)::BIGINT AS total_rows,
+       (SELECT count(*) FROM link_edges WHERE src IS NULL OR dst IS NULL)::BIGINT AS null_end_rows,
+       (SELECT count(*) FROM link_edges WHERE src = dst)::BIGINT AS loop_rows,
+       ((SELECT count(*) FROM link_edges) - (SELECT count(*) FROM (SELECT DISTINCT * FROM link_edges)))::BIGINT
+         AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT node_a, node_b FROM pairs))::BIGINT AS distinct_pairs,
+       ((SELECT count(*) FROM pairs) - (SELECT count(*) FROM (SELECT DISTINCT node_a, node_b FROM pairs)))::BIGINT
+         AS repeated_pair_rows,
+       (SELECT count(*) FROM link_edges e WHERE
+          (e.src IS NOT NULL AND e.src NOT IN (SELECT record_id FROM records))
+          OR (e.dst IS NOT NULL AND e.dst NOT IN (SELECT record_id FROM records)))::BIGINT AS missing_end_rows,
+       (SELECT count(*) FROM (SELECT src FROM link_edges WHERE src IS NOT NULL
+                              UNION SELECT dst FROM link_edges WHERE dst IS NOT NULL))::BIGINT AS vertices"""
+
+DANGLING_ENDPOINTS_SQL = f"""
+WITH {_ENDS}
+SELECT node, rows, degree AS neighbors FROM deg WHERE node NOT IN (SELECT record_id FROM records)"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkgraph.operators import graph
 from linkgraph.operators.components import NotConverged, connected_components
 from linkgraph.operators.fixpoint import converge
+from linkgraph.plans.sql_parts import ADJACENCY_CTE, labels_cte
 from linkgraph.plans.tables import link_edges, output_folder, write_table
 from linkgraph.sources.edges import edge_table
 
@@ -113,3 +114,92 @@ def graph_summary_job(spark: SparkSession, tables: str) -> DataFrame:
         [(counts["num_nodes"], num_edges, result.iterations, counts["components"])],
         "num_nodes bigint, num_edges bigint, iterations bigint, components bigint",
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating each result.
+EDGE_TABLE_SQL = "SELECT src::BIGINT AS src, dst::BIGINT AS dst FROM link_edges"
+
+VERTICES_SQL = """
+SELECT src AS node FROM link_edges WHERE src IS NOT NULL
+UNION SELECT dst FROM link_edges WHERE dst IS NOT NULL"""
+
+SYMMETRIZE_SQL = """
+SELECT src, dst FROM link_edges WHERE src IS NOT NULL AND dst IS NOT NULL
+UNION SELECT dst, src FROM link_edges WHERE src IS NOT NULL AND dst IS NOT NULL"""
+
+ADJACENCY_SQL = f"WITH {ADJACENCY_CTE} SELECT node, neighbor FROM a0"
+
+MIN_NEIGHBOR_SQL = f"""
+WITH {ADJACENCY_CTE}
+SELECT node, min(neighbor) AS min_neighbor FROM a0 GROUP BY node"""
+
+PROPAGATE_SQL = f"""
+WITH {ADJACENCY_CTE},
+m AS (SELECT node, neighbor, min(neighbor) OVER (PARTITION BY node) AS mn FROM a0)
+SELECT mn AS node, neighbor FROM m
+UNION ALL
+SELECT CASE WHEN neighbor <> mn THEN neighbor ELSE node END,
+       CASE WHEN neighbor <> mn THEN mn ELSE node END FROM m"""
+
+DEDUP_PAIRS_SQL = f"""
+WITH {ADJACENCY_CTE},
+m AS (SELECT node, neighbor, min(neighbor) OVER (PARTITION BY node) AS mn FROM a0)
+SELECT DISTINCT x AS node, y AS neighbor FROM (
+  SELECT unnest([mn, neighbor, node]) AS x, unnest([neighbor, mn, node]) AS y FROM m)"""
+
+PAIR_DELTA_SQL = f"""
+WITH a1 AS ({DEDUP_PAIRS_SQL}), {ADJACENCY_CTE},
+added AS (SELECT count(*) AS n FROM (SELECT * FROM a1 EXCEPT SELECT * FROM a0)),
+removed AS (SELECT count(*) AS n FROM (SELECT * FROM a0 EXCEPT SELECT * FROM a1))
+SELECT 1::BIGINT AS iteration, added.n::BIGINT AS added_edges, removed.n::BIGINT AS removed_edges,
+       added.n + removed.n = 0 AS converged FROM added, removed"""
+
+CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {labels_cte('link_edges')} SELECT node, component_id FROM labels"
+
+COMPONENT_COUNT_SQL = f"""
+WITH RECURSIVE {labels_cte('link_edges')}
+SELECT count(DISTINCT component_id)::BIGINT AS components FROM labels"""
+
+# Every state A_k of the recurrence for k = 0 .. 100, as CTE text
+# ``adj(k, node, neighbor)``, and the per-round deltas ``delta``.  Emitting
+# (x, m) also when x = m adds only (m, m), which the first term emits anyway.
+ROUNDS_CTE = f"""
+{ADJACENCY_CTE},
+adj(k, node, neighbor) AS (
+  SELECT 0, node, neighbor FROM a0
+  UNION ALL
+  SELECT DISTINCT k + 1, x, y FROM (
+    SELECT k, unnest([mn, neighbor, node]) AS x, unnest([neighbor, mn, node]) AS y
+    FROM (SELECT *, min(neighbor) OVER (PARTITION BY node) AS mn FROM adj WHERE k < {MAX_ROUNDS}))),
+delta AS (
+  SELECT coalesce(n.k, p.k + 1)::BIGINT AS iteration,
+         count(*) FILTER (p.k IS NULL)::BIGINT AS added_edges,
+         count(*) FILTER (n.k IS NULL)::BIGINT AS removed_edges
+  FROM (FROM adj WHERE k > 0) n
+  FULL JOIN (FROM adj WHERE k < {MAX_ROUNDS}) p
+    ON n.k = p.k + 1 AND n.node = p.node AND n.neighbor = p.neighbor
+  GROUP BY 1),
+last_round AS (
+  SELECT coalesce(min(iteration) FILTER (added_edges + removed_edges = 0), {MAX_ROUNDS}) AS k
+  FROM delta)"""
+
+ITERATION_HISTORY_SQL = f"""
+WITH RECURSIVE {ROUNDS_CTE}
+SELECT iteration, added_edges, removed_edges, added_edges + removed_edges = 0 AS converged
+FROM delta WHERE iteration <= (SELECT k FROM last_round)"""
+
+CONVERGE_SQL = f"""
+WITH RECURSIVE {ROUNDS_CTE}
+SELECT node::BIGINT AS node, neighbor::BIGINT AS neighbor FROM adj
+WHERE k = (SELECT k FROM last_round)"""
+
+EXTRACT_COMPONENTS_SQL = f"""
+WITH RECURSIVE {ROUNDS_CTE}
+SELECT node::BIGINT AS node, min(neighbor)::BIGINT AS component_id FROM adj WHERE k = 2 GROUP BY node"""
+
+GRAPH_SUMMARY_SQL = f"""
+WITH RECURSIVE {ROUNDS_CTE}, {labels_cte('link_edges')}
+SELECT (SELECT count(*) FROM labels)::BIGINT AS num_nodes,
+       (SELECT count(*) FROM link_edges)::BIGINT AS num_edges,
+       (SELECT k FROM last_round)::BIGINT AS iterations,
+       (SELECT count(DISTINCT component_id) FROM labels)::BIGINT AS components"""

@@ -9,6 +9,7 @@ from linkgraph.functions.keys import email_key, phone_key
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.tagging import attach
 from linkgraph.plans.propagation import link_labels
+from linkgraph.plans.sql_parts import labels_cte
 from linkgraph.plans.tables import link_edges, output_folder, read_table, write_table
 from linkgraph.sources.edges import with_vertices
 
@@ -158,3 +159,65 @@ def answer_lookups(queries: DataFrame, labels: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.col("left_label") == F.col("right_label"), F.lit(False)))
     )
     return tagged.select("query_id", "left_id", "right_id", linked.alias("linked"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating each result.
+WITH_VERTICES_SQL = """
+SELECT src, dst FROM link_edges UNION ALL SELECT record_id, record_id FROM records"""
+
+_RECORD_LABELS = labels_cte(f"({WITH_VERTICES_SQL})")
+
+_RECORD_CLUSTERS = f"""
+rc AS (SELECT r.record_id, l.component_id AS cluster_id FROM records r JOIN labels l ON l.node = r.record_id),
+rc_sizes AS (SELECT cluster_id, count(*) AS n FROM rc GROUP BY cluster_id)"""
+
+RECORD_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_RECORD_LABELS}, {_RECORD_CLUSTERS}
+SELECT rc.record_id, rc.cluster_id, s.n::BIGINT AS cluster_size FROM rc JOIN rc_sizes s USING (cluster_id)"""
+
+CROSS_SOURCE_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_RECORD_LABELS}, {_RECORD_CLUSTERS}
+SELECT rc.cluster_id, count(*)::BIGINT AS num_records,
+       count(DISTINCT lower(trim(r.source_system)))::BIGINT AS num_sources
+FROM rc JOIN records r USING (record_id) GROUP BY rc.cluster_id
+HAVING count(DISTINCT lower(trim(r.source_system))) >= 2"""
+
+ISOLATED_RECORDS_SQL = """
+SELECT r.record_id,
+       EXISTS (SELECT 1 FROM link_edges e WHERE e.src = r.record_id OR e.dst = r.record_id) AS in_graph
+FROM records r
+WHERE NOT EXISTS (SELECT 1 FROM link_edges e WHERE e.src <> e.dst
+                  AND (e.src = r.record_id OR e.dst = r.record_id))"""
+
+_KEYS = """
+keys AS (
+  SELECT DISTINCT record_id, kind AS key_kind, k AS key FROM (
+    SELECT record_id, 'email' AS kind,
+           CASE WHEN lower(trim(email)) NOT IN ('', 'unknown@mail.invalid') THEN lower(trim(email)) END AS k
+    FROM records
+    UNION ALL
+    SELECT record_id, 'phone',
+           CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10
+                 AND right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) <> '0000000000'
+                THEN right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) END
+    FROM records) WHERE k IS NOT NULL),
+per_key AS (SELECT key_kind, key, min(record_id) AS anchor_id, count(*) AS holders
+            FROM keys GROUP BY 1, 2 HAVING count(*) >= 2),
+shared AS (SELECT k.record_id::BIGINT AS record_id, k.key_kind, p.anchor_id::BIGINT AS anchor_id,
+                  p.holders::BIGINT AS holders FROM keys k JOIN per_key p USING (key_kind, key))"""
+
+SHARED_VALUE_LINKS_SQL = f"WITH {_KEYS} SELECT record_id, key_kind, anchor_id, holders FROM shared"
+
+SHARED_VALUE_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_KEYS},
+{labels_cte("(SELECT record_id AS src, anchor_id AS dst FROM shared UNION ALL SELECT record_id, record_id FROM records)")},
+{_RECORD_CLUSTERS}
+SELECT rc.record_id, rc.cluster_id, s.n::BIGINT AS cluster_size FROM rc JOIN rc_sizes s USING (cluster_id)"""
+
+SAME_COMPONENT_LOOKUP_SQL = f"""
+WITH RECURSIVE {labels_cte("link_edges")}
+SELECT q.query_id, q.left_id, q.right_id,
+       CASE WHEN q.left_id IS NULL OR q.right_id IS NULL THEN NULL
+            WHEN q.left_id = q.right_id THEN true
+            ELSE coalesce(a.component_id = b.component_id, false) END AS linked
+FROM link_queries q LEFT JOIN labels a ON a.node = q.left_id LEFT JOIN labels b ON b.node = q.right_id"""
