@@ -20,7 +20,9 @@ resume; change counts arrive through ``DataFrame.observe``.
 The state is a star forest exactly when no ``lo`` has a smaller neighbour
 and every ``hi`` has a single smaller neighbour, that is when a large-star
 step moves no link and the following small-star step finds no ``hi`` with
-two smaller neighbours; the loop stops after such a pass.
+two smaller neighbours.  The large-star job also counts the ``hi`` with two
+or more smaller neighbours, so the loop stops as soon as a large-star step
+finds the state final.
 """
 
 from __future__ import annotations
@@ -44,11 +46,17 @@ class NotConverged(RuntimeError):
     """Raised when the round limit is reached before the labels are final."""
 
 
-def _large_star(links: DataFrame, hot: list) -> DataFrame:
-    """Re-point (hi, lo) to (hi, m(lo)); ``changed`` marks links that moved."""
-    smaller = links.groupBy("hi").agg(F.min("lo").alias("m"))
+def _large_star(links: DataFrame, hot: list, wide: Observation) -> DataFrame:
+    """Re-point (hi, lo) to (hi, m(lo)); ``changed`` marks links that moved.
+
+    ``wide`` observes how many ``hi`` have two or more smaller neighbours;
+    with no moved link and no such ``hi`` the state is already final.
+    """
+    smaller = links.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("c"))
+    smaller = smaller.observe(wide, F.count_if(F.col("c") > 1).alias("wide"))
     joined = lookup_join(
-        links, "lo", smaller.withColumnRenamed("hi", "node"), "node", how="left", hot_keys=hot
+        links, "lo", smaller.select(F.col("hi").alias("node"), "m"), "node", how="left",
+        hot_keys=hot,
     )
     return joined.select(
         "hi", F.coalesce("m", "lo").alias("lo"), F.col("m").isNotNull().alias("changed")
@@ -80,16 +88,21 @@ def star_forest(
     max_iterations: int = 100,
     work_dir: str | None = None,
     durable_every: int = 4,
+    row_estimate: int | None = None,
     on_round: Callable[[int, int, int], None] | None = None,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> tuple[DataFrame, int, bool, str]:
     """Contract canonical links (hi, lo) into stars: each hi points at its centre.
 
-    A pass is a large-star step followed by a small-star step; the loop ends
-    after the first pass in which neither step changed a link.  The state is
+    Steps alternate large-star (even steps) and small-star (odd steps).  The
+    loop ends after a large-star step that moved no link while every ``hi``
+    had a single smaller neighbour (a star forest), or after a whole pass
+    without change.  ``max_iterations`` bounds the passes.  The state is
     written durably every ``durable_every`` steps and at the end (cached in
     between), and a restart with the same ``work_dir`` resumes after the
-    last written step.  Returns (state, passes, converged, work_dir).
+    last written step.  ``row_estimate`` (an upper bound on the links, such
+    as the input row count) lets the first step look for hot keys without a
+    separate pass.  Returns (state, passes, converged, work_dir).
     """
     spark = links.sparkSession
     store = RoundStore(
@@ -97,20 +110,18 @@ def star_forest(
     )
     progress = store.load_progress()
     if progress is None:
-        metrics = store.save(
-            links.select("hi", "lo"), 0, F.count(F.lit(1)).alias("rows"), force_durable=True
-        )
-        progress = {"step": 0, "rows": int(metrics["rows"]), "changed": 0, "converged": False}
-        store.save_progress(progress)
+        progress = {"step": 0, "rows": row_estimate or 0, "changed": 0, "converged": False}
     step, rows = int(progress["step"]), int(progress["rows"])
     pass_changes, done = int(progress["changed"]), bool(progress["converged"])
     while not done and step < 2 * max_iterations:
-        current = store.read(step)
+        current = links.select("hi", "lo") if step == 0 else store.read(step)
+        wide = None
         if step % 2 == 0:
             hot = find_hot_keys(current, "lo", rows, min_rows=min_hot_rows)
+            wide = Observation(f"star-wide-{uuid.uuid4().hex}")
             # No distinct here: repeats cannot change the small-star step
             # that follows, whose own output is deduplicated.
-            out = _large_star(current, hot)
+            out = _large_star(current, hot, wide)
         else:
             hot = find_hot_keys(current, "hi", rows, min_rows=min_hot_rows)
             out = _small_star(current, hot)
@@ -124,6 +135,7 @@ def star_forest(
         step += 1
         if step % 2 == 1:
             pass_changes = changed
+            done = changed == 0 and int(store.observed(wide, step)["wide"]) == 0
         else:
             pass_changes += changed
             done = pass_changes == 0
@@ -134,12 +146,14 @@ def star_forest(
         store.discard(step - 1)
         if on_round is not None:
             on_round(step, changed, rows)
-    if not store.is_durable(step):
+    if step == 0:
+        store.save(links.select("hi", "lo"), 0, force_durable=True)
+    elif not store.is_durable(step):
         final = store.read(step)
         store.save(final, step, force_durable=True)
         store.save_progress({"step": step, "rows": rows, "changed": pass_changes, "converged": done})
         store._cached.pop(step).unpersist()
-    return store.read(step), step // 2, done, store.work_dir
+    return store.read(step), (step + 1) // 2, done, store.work_dir
 
 
 def connected_components(
@@ -176,7 +190,7 @@ def connected_components(
         raise ValueError(f"unknown method {method!r}")
     state, passes, done, _ = star_forest(
         canonical_links(edges), max_iterations=max_iterations, work_dir=work_dir,
-        durable_every=durable_every, min_hot_rows=min_hot_rows,
+        durable_every=durable_every, row_estimate=edges.count(), min_hot_rows=min_hot_rows,
     )
     if not done and not allow_partial:
         raise NotConverged(f"labels not final after {max_iterations} passes")

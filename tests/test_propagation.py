@@ -1,7 +1,6 @@
 """The propagation steps and loop on small graphs worked out by hand."""
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkgraph import (
@@ -99,7 +98,7 @@ def test_string_ids_compare_as_numbers(edges):
 
 def test_non_integer_text_fails(edges):
     g = edges([("a", "1")], "src string, dst string")
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="cannot be cast to bigint"):
         connected_components(g).collect()
 
 
