@@ -38,6 +38,7 @@ from linkgraph.operators.fixpoint import converge
 from linkgraph.operators.graph import adjacency, canonical_links, extract_components, vertices
 from linkgraph.operators.rounds import RoundStore
 from linkgraph.operators.skew import DEFAULT_MIN_HOT_ROWS, find_hot_keys, lookup_join
+from linkgraph.sources.edges import edge_table
 
 LINK_SCHEMA = "hi bigint, lo bigint"
 
@@ -159,12 +160,15 @@ def star_forest(
 def connected_components(
     edges: DataFrame,
     *,
+    src: str = "src",
+    dst: str = "dst",
     method: str = "star",
     max_iterations: int = 100,
     allow_partial: bool = False,
     work_dir: str | None = None,
     durable_every: int = 4,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+    sort: bool = False,
 ) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
 
@@ -176,8 +180,15 @@ def connected_components(
     ``NotConverged`` at the round limit unless ``allow_partial``.  The
     working state is written under ``work_dir`` (a fresh folder in the
     session's checkpoint folder by default) every ``durable_every`` steps;
-    rerunning with the same ``work_dir`` resumes from there.
+    rerunning with the same ``work_dir`` resumes from there.  ``src`` and
+    ``dst`` name the end columns; ``sort=True`` orders the labels by node.
     """
+    edges = edge_table(edges, src, dst)
+    labels = _labels(edges, method, max_iterations, allow_partial, work_dir, durable_every, min_hot_rows)
+    return labels.orderBy("node") if sort else labels
+
+
+def _labels(edges, method, max_iterations, allow_partial, work_dir, durable_every, min_hot_rows):
     if method == "propagate":
         result = converge(
             adjacency(edges), max_iterations=max_iterations, work_dir=work_dir,

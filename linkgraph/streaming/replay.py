@@ -1,0 +1,340 @@
+"""Replaying the link event stream in arrival order, slice by slice.
+
+Some questions about the stream depend on the order of events: whether an
+event joins two components *at that moment*, how many components exist
+after each micro-batch, whether two records are linked when a request
+arrives.  They are answered offline, in parallel:
+
+1. Events are reduced to their first delivery and cut into *slices* of
+   whole micro-batches holding about ``SLICE_ROWS`` events each.
+2. The labels at the start of every slice are computed in order, each from
+   the previous one by extending it with that slice's links
+   (``linkgraph.operators.incremental``).  Every id is then represented by
+   its label at the start of its slice, so a component of the graph so far
+   is a single key.
+3. Each slice is replayed in one ``applyInPandas`` group: a small union-find
+   over those keys applies the slice's events in arrival order.  A group
+   holds one slice (bounded by ``SLICE_ROWS`` plus the rows asking about
+   it), never a whole component or the whole stream, and slices run in
+   parallel.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkgraph.operators.components import connected_components
+from linkgraph.operators.incremental import extend_labels
+from linkgraph.operators.tagging import attach
+from linkgraph.streaming.ingest import first_deliveries
+
+# Events per replay slice; a slice is processed by one task.
+SLICE_ROWS = 200_000
+
+# The replay functions run in Python workers; shipping them by value means
+# the workers need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _UnionFind:
+    """Union-find over component keys, tracking each component's minimum id and size."""
+
+    def __init__(self):
+        self.parent: dict = {}
+        self.low: dict = {}
+        self.size: dict = {}
+
+    def add(self, key, low, size=1):
+        if key not in self.parent:
+            self.parent[key] = key
+            self.low[key] = low
+            self.size[key] = size
+
+    def find(self, key):
+        root = key
+        while self.parent[root] != root:
+            root = self.parent[root]
+        while self.parent[key] != root:
+            self.parent[key], key = root, self.parent[key]
+        return root
+
+    def union(self, a, b):
+        ra, rb = self.find(a), self.find(b)
+        if ra == rb:
+            return ra
+        if self.size[ra] < self.size[rb]:
+            ra, rb = rb, ra
+        self.parent[rb] = ra
+        self.size[ra] += self.size[rb]
+        self.low[ra] = min(self.low[ra], self.low[rb])
+        return ra
+
+
+def _slices(firsts: DataFrame, slice_rows: int) -> list[int]:
+    """First batch_id of every slice; slices hold whole batches, about slice_rows events."""
+    per_batch = firsts.groupBy("first_batch_id").count().orderBy("first_batch_id").collect()
+    starts, filled = [], slice_rows
+    for batch, count in per_batch:
+        if filled + count > slice_rows and (filled > 0 or not starts):
+            starts.append(batch)
+            filled = 0
+        filled += count
+    return starts or [0]
+
+
+def _slice_of(batch, starts: list[int]):
+    """Column: index of the slice holding ``batch``."""
+    index = F.lit(0)
+    for i, start in enumerate(starts[1:], start=1):
+        index = F.when(batch >= F.lit(start), F.lit(i)).otherwise(index)
+    return index
+
+
+def prepare(edges: DataFrame, events: DataFrame, slice_rows: int = SLICE_ROWS):
+    """First deliveries tagged with their slice, slice starts, and labels at each start."""
+    firsts = first_deliveries(events)
+    starts = _slices(firsts, slice_rows)
+    firsts = firsts.withColumn("slice", _slice_of(F.col("first_batch_id"), starts))
+    labels = [connected_components(edges)]
+    for i in range(1, len(starts)):
+        previous = firsts.where(F.col("slice") == i - 1).select("src", "dst")
+        labels.append(extend_labels(labels[-1], previous))
+    return firsts, starts, labels
+
+
+def _keyed(rows: DataFrame, column: str, labels: DataFrame, prefix: str) -> DataFrame:
+    """Add ``<prefix>_key`` (label, or the id itself when new) and ``<prefix>_known``."""
+    lookup = labels.select(F.col("node").alias(f"__{prefix}"), F.col("component_id").alias(f"{prefix}_label"))
+    tagged = attach(rows, column, lookup, f"__{prefix}")
+    return tagged.withColumn(f"{prefix}_known", F.col(f"{prefix}_label").isNotNull()).withColumn(
+        f"{prefix}_key", F.coalesce(F.col(f"{prefix}_label"), F.col(column))
+    ).drop(f"{prefix}_label")
+
+
+def _per_slice(firsts: DataFrame, labels: list[DataFrame], builder) -> DataFrame:
+    out = None
+    for i, lab in enumerate(labels):
+        part = builder(firsts.where(F.col("slice") == i), lab, i)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---------------------------------------------------------------- merges
+
+MERGE_SCHEMA = "event_id bigint, left_component bigint, right_component bigint, merged_component bigint"
+
+
+def _replay_merges(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in rows:
+        pdf = pdf.sort_values(["first_arrival_time", "event_id"])
+        uf = _UnionFind()
+        out = []
+        for ev, sk, dk, s_low, d_low in zip(
+            pdf["event_id"], pdf["src_key"], pdf["dst_key"], pdf["src_low"], pdf["dst_low"]
+        ):
+            uf.add(sk, s_low)
+            uf.add(dk, d_low)
+            ra, rb = uf.find(sk), uf.find(dk)
+            if ra != rb:
+                left, right = uf.low[ra], uf.low[rb]
+                out.append((ev, left, right, min(left, right)))
+                uf.union(ra, rb)
+        yield pd.DataFrame(out, columns=["event_id", "left_component", "right_component", "merged_component"])
+
+
+def component_merges(edges: DataFrame, events: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Every streamed link that joins two separate components, in arrival order."""
+    firsts, _, labels = prepare(edges, events, slice_rows)
+
+    def build(part, lab, _):
+        both = part.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        keyed = _keyed(_keyed(both, "src", lab, "src"), "dst", lab, "dst")
+        # A component's smallest id is its label; a new id is its own component.
+        return keyed.select(
+            "slice", "event_id", "first_arrival_time", "src_key", "dst_key",
+            F.col("src_key").alias("src_low"), F.col("dst_key").alias("dst_low"),
+        )
+
+    rows = _per_slice(firsts, labels, build)
+    return rows.groupBy("slice").applyInPandas(_replay_merges, MERGE_SCHEMA)
+
+
+# ------------------------------------------------------------ batch stats
+
+BATCH_SCHEMA = "batch_id bigint, num_nodes bigint, components bigint, largest bigint"
+
+
+def _replay_batches(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in rows:
+        start = pdf[pdf["kind"] == "start"].iloc[0]
+        nodes, comps, largest = int(start["a"]), int(start["b"]), int(start["c"])
+        uf = _UnionFind()
+        for key, size in zip(pdf.loc[pdf["kind"] == "size", "a"], pdf.loc[pdf["kind"] == "size", "b"]):
+            uf.add(int(key), int(key), int(size))
+        events = pdf[pdf["kind"] == "event"]
+        batches = sorted(set(pdf.loc[pdf["kind"] == "batch", "a"].astype("int64")))
+        by_batch = {b: g for b, g in events.groupby("batch")}
+        out = []
+        for b in batches:
+            group = by_batch.get(b)
+            if group is not None:
+                for sk, s_new, dk, d_new in zip(group["a"], group["b"], group["c"], group["d"]):
+                    ends = []
+                    for key, new in ((sk, s_new), (dk, d_new)):
+                        if pd.isna(key):
+                            continue
+                        key = int(key)
+                        if key not in uf.parent:
+                            # Only an id that was no vertex yet is missing here.
+                            uf.add(key, key, 1)
+                            nodes += 1
+                            comps += 1
+                            largest = max(largest, 1)
+                        ends.append(key)
+                    if len(ends) == 2 and uf.find(ends[0]) != uf.find(ends[1]):
+                        root = uf.union(ends[0], ends[1])
+                        comps -= 1
+                        largest = max(largest, uf.size[root])
+            out.append((b, nodes, comps, largest))
+        yield pd.DataFrame(out, columns=["batch_id", "num_nodes", "components", "largest"])
+
+
+def components_per_batch(edges: DataFrame, events: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Vertices, components and largest component after every micro-batch."""
+    firsts, starts, labels = prepare(edges, events, slice_rows)
+    parts = []
+    batch_ids = events.select(F.col("batch_id")).distinct()
+    for i, lab in enumerate(labels):
+        part = firsts.where(F.col("slice") == i)
+        keyed = _keyed(_keyed(part, "src", lab, "src"), "dst", lab, "dst")
+        ev = keyed.select(
+            F.lit(i).alias("slice"), F.lit("event").alias("kind"), F.col("first_batch_id").alias("batch"),
+            F.when(F.col("src").isNotNull(), F.col("src_key")).alias("a"),
+            (~F.col("src_known")).cast("bigint").alias("b"),
+            F.when(F.col("dst").isNotNull(), F.col("dst_key")).alias("c"),
+            (~F.col("dst_known")).cast("bigint").alias("d"),
+        )
+        sizes = lab.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"))
+        touched = (
+            ev.select(F.explode(F.array("a", "c")).alias("component_id"))
+            .where(F.col("component_id").isNotNull())
+            .distinct()
+        )
+        size_rows = sizes.join(touched, "component_id", "inner").select(
+            F.lit(i).alias("slice"), F.lit("size").alias("kind"), F.lit(None).cast("bigint").alias("batch"),
+            F.col("component_id").alias("a"), F.col("n").alias("b"),
+            F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("bigint").alias("d"),
+        )
+        stats = sizes.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("a"), F.count(F.lit(1)).alias("b"),
+            F.coalesce(F.max("n"), F.lit(0)).alias("c"),
+        ).select(
+            F.lit(i).alias("slice"), F.lit("start").alias("kind"), F.lit(None).cast("bigint").alias("batch"),
+            F.col("a").cast("bigint"), F.col("b").cast("bigint"), F.col("c").cast("bigint"),
+            F.lit(None).cast("bigint").alias("d"),
+        )
+        upper = starts[i + 1] if i + 1 < len(starts) else None
+        mine = batch_ids.where(F.col("batch_id") >= F.lit(starts[i]) if i > 0 else F.lit(True))
+        if upper is not None:
+            mine = mine.where(F.col("batch_id") < F.lit(upper))
+        batch_rows = mine.select(
+            F.lit(i).alias("slice"), F.lit("batch").alias("kind"), F.lit(None).cast("bigint").alias("batch"),
+            F.col("batch_id").alias("a"), *[F.lit(None).cast("bigint").alias(c) for c in ("b", "c", "d")],
+        )
+        parts += [ev, size_rows, stats, batch_rows]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("slice").applyInPandas(_replay_batches, BATCH_SCHEMA)
+
+
+# ---------------------------------------------------------------- lookups
+
+LOOKUP_SCHEMA = "query_id bigint, left_id bigint, right_id bigint, linked boolean"
+
+
+def _replay_lookups(events: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
+    events = events.sort_values(["first_arrival_time", "event_id"])
+    asks = asks.sort_values(["asked_at", "query_id"])
+    uf = _UnionFind()
+    seen: set = set()
+    ev = list(zip(events["first_arrival_time"], events["src"], events["dst"],
+                  events["src_key"], events["dst_key"]))
+    pos, out = 0, []
+
+    def vertex(raw, key, known):
+        return bool(known) or raw in seen
+
+    for qid, left, right, t, lk, lknown, rk, rknown in zip(
+        asks["query_id"], asks["left_id"], asks["right_id"], asks["asked_at"],
+        asks["left_key"], asks["left_known"], asks["right_key"], asks["right_known"],
+    ):
+        while pos < len(ev) and ev[pos][0] <= t:
+            _, src, dst, sk, dk = ev[pos]
+            pos += 1
+            ends = []
+            for raw, key in ((src, sk), (dst, dk)):
+                if pd.isna(raw):
+                    continue
+                seen.add(int(raw))
+                uf.add(int(key), int(key))
+                ends.append(int(key))
+            if len(ends) == 2:
+                uf.union(ends[0], ends[1])
+        if pd.isna(left) or pd.isna(right):
+            answer = None
+        elif left == right:
+            answer = True
+        elif vertex(int(left), lk, lknown) and vertex(int(right), rk, rknown):
+            lk, rk = int(lk), int(rk)
+            uf.add(lk, lk)
+            uf.add(rk, rk)
+            answer = uf.find(lk) == uf.find(rk)
+        else:
+            answer = False
+        out.append((qid, left, right, answer))
+    frame = pd.DataFrame(out, columns=["query_id", "left_id", "right_id", "linked"])
+    return frame.astype({"query_id": "int64", "left_id": "Int64", "right_id": "Int64", "linked": "boolean"})
+
+
+def lookup_answers(
+    edges: DataFrame, events: DataFrame, asks: DataFrame, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Answer every request against the graph as it stood when the request arrived."""
+    firsts, starts, labels = prepare(edges, events, slice_rows)
+    begins = dict(
+        firsts.groupBy("slice").agg(F.min("first_arrival_time").alias("t")).collect()
+    )
+    slice_of_ask = F.lit(0)
+    for i in range(1, len(starts)):
+        slice_of_ask = F.when(F.col("asked_at") >= F.lit(begins[i]), F.lit(i)).otherwise(slice_of_ask)
+    asks = asks.withColumn("slice", slice_of_ask)
+    ev_parts, ask_parts = [], []
+    for i, lab in enumerate(labels):
+        part = firsts.where(F.col("slice") == i)
+        ev_parts.append(
+            _keyed(_keyed(part, "src", lab, "src"), "dst", lab, "dst").select(
+                "slice", "event_id", "first_arrival_time", "src", "dst", "src_key", "dst_key"
+            )
+        )
+        mine = asks.where(F.col("slice") == i)
+        ask_parts.append(
+            _keyed(_keyed(mine, "left_id", lab, "left"), "right_id", lab, "right").select(
+                "slice", "query_id", "left_id", "right_id", "asked_at",
+                "left_key", "left_known", "right_key", "right_known",
+            )
+        )
+    ev_rows, ask_rows = ev_parts[0], ask_parts[0]
+    for e, a in zip(ev_parts[1:], ask_parts[1:]):
+        ev_rows, ask_rows = ev_rows.unionByName(e), ask_rows.unionByName(a)
+    return (
+        ev_rows.groupBy("slice")
+        .cogroup(ask_rows.groupBy("slice"))
+        .applyInPandas(_replay_lookups, LOOKUP_SCHEMA)
+    )
