@@ -88,7 +88,7 @@ def star_forest(
     *,
     max_iterations: int = 100,
     work_dir: str | None = None,
-    durable_every: int = 4,
+    durable_every: int = 1,
     row_estimate: int | None = None,
     on_round: Callable[[int, int, int], None] | None = None,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
@@ -166,7 +166,7 @@ def connected_components(
     max_iterations: int = 100,
     allow_partial: bool = False,
     work_dir: str | None = None,
-    durable_every: int = 4,
+    durable_every: int = 1,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     sort: bool = False,
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from linkgraph.operators.tagging import attach, label_of
 from linkgraph.plans.propagation import link_labels
 from linkgraph.plans.sql_parts import labels_cte
 from linkgraph.plans.tables import link_edges
-from linkgraph.functions.ids import strict_long
+from linkgraph.sources.edges import as_node_id
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
@@ -71,8 +71,7 @@ def tag_rows(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def edges_by_component_job(spark: SparkSession, tables: str) -> DataFrame:
     edges = link_edges(spark, tables)
     rows = edges.select(
-        "edge_id", strict_long(F.col("src"), "src").alias("src"),
-        strict_long(F.col("dst"), "dst").alias("dst"),
+        "edge_id", as_node_id(edges, "src").alias("src"), as_node_id(edges, "dst").alias("dst")
     )
     labels = connected_components(edges)
     return tag_rows(rows, labels).select("edge_id", "src", "dst", "component_id")

@@ -7,8 +7,9 @@ NULL end only declares the other end as a vertex.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkgraph.functions.ids import strict_long
 
@@ -20,6 +21,20 @@ def require_columns(df: DataFrame, *names: str) -> None:
         raise ValueError(f"edge table must have columns {list(names)}; missing: {missing}")
 
 
+_INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+
+
+def as_node_id(df: DataFrame, name: str) -> Column:
+    """Column ``name`` as bigint: a plain cast for integer types, strict otherwise.
+
+    Integer columns always convert, so they keep a plain cast and their
+    NULL filters still reach the file scan.
+    """
+    if isinstance(df.schema[name].dataType, _INTEGRAL):
+        return F.col(name).cast("bigint")
+    return strict_long(F.col(name), name)
+
+
 def edge_table(df: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Keep only ``src`` and ``dst`` as bigint; fail on values that are not integers.
 
@@ -27,10 +42,7 @@ def edge_table(df: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     truncated toward zero.
     """
     require_columns(df, src, dst)
-    return df.select(
-        strict_long(F.col(src), src).alias("src"),
-        strict_long(F.col(dst), dst).alias("dst"),
-    )
+    return df.select(as_node_id(df, src).alias("src"), as_node_id(df, dst).alias("dst"))
 
 
 def with_vertices(
