@@ -30,6 +30,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -41,6 +42,9 @@ from linkgraph.operators.skew import DEFAULT_MIN_HOT_ROWS, find_hot_keys, lookup
 from linkgraph.sources.edges import edge_table
 
 LINK_SCHEMA = "hi bigint, lo bigint"
+# Finished stars are pruned only from working states at least this large;
+# below it the extra job costs more than the smaller steps save.
+DEFAULT_PRUNE_MIN_ROWS = 5_000_000
 
 
 class NotConverged(RuntimeError):
@@ -83,6 +87,37 @@ def _small_star(links: DataFrame, hot: list) -> DataFrame:
     ).where(F.col("hi") != F.col("lo"))
 
 
+def _settled_flags(links: DataFrame, hot_hi: list, hot_lo: list) -> DataFrame:
+    """Links with ``settled``: true for every link of a finished star.
+
+    A star is finished when its root has no smaller neighbour and every link
+    to it comes from a leaf with no other link.  Nothing can reach such a
+    component any more, so its links never change again.
+    """
+    ends = links.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                F.struct(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+            )
+        )
+    )
+    degree = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.sum("down").alias("downs"))
+    leaf = degree.select("node", ((F.col("ups") == 1) & (F.col("downs") == 0)).alias("leaf"))
+    with_leaf = lookup_join(links, "hi", leaf, "node", how="left", hot_keys=hot_hi)
+    finished = (
+        with_leaf.groupBy("lo")
+        .agg(F.bool_and(F.coalesce("leaf", F.lit(False))).alias("all_leaves"))
+        .join(degree.withColumnRenamed("node", "lo"), "lo", "left")
+        .select(
+            F.col("lo").alias("node"),
+            (F.col("all_leaves") & (F.coalesce("ups", F.lit(0)) == 0)).alias("settled"),
+        )
+    )
+    flagged = lookup_join(links, "lo", finished, "node", how="left", hot_keys=hot_lo)
+    return flagged.select("hi", "lo", F.coalesce("settled", F.lit(False)).alias("settled"))
+
+
 def star_forest(
     links: DataFrame,
     *,
@@ -92,6 +127,8 @@ def star_forest(
     row_estimate: int | None = None,
     on_round: Callable[[int, int, int], None] | None = None,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+    prune_every: int = 2,
+    prune_min_rows: int = DEFAULT_PRUNE_MIN_ROWS,
 ) -> tuple[DataFrame, int, bool, str]:
     """Contract canonical links (hi, lo) into stars: each hi points at its centre.
 
@@ -103,7 +140,11 @@ def star_forest(
     between), and a restart with the same ``work_dir`` resumes after the
     last written step.  ``row_estimate`` (an upper bound on the links, such
     as the input row count) lets the first step look for hot keys without a
-    separate pass.  Returns (state, passes, converged, work_dir).
+    separate pass.  From the third pass on, every ``prune_every`` passes
+    and while at least ``prune_min_rows`` links remain, finished stars are
+    moved out of the working state into ``<work_dir>/settled`` so later
+    steps only touch components that can still change.  Returns (state,
+    passes, converged, work_dir); the state includes the settled links.
     """
     spark = links.sparkSession
     store = RoundStore(
@@ -114,7 +155,20 @@ def star_forest(
         progress = {"step": 0, "rows": row_estimate or 0, "changed": 0, "converged": False}
     step, rows = int(progress["step"]), int(progress["rows"])
     pass_changes, done = int(progress["changed"]), bool(progress["converged"])
+    if progress.get("suffix"):
+        store.suffix[step] = progress["suffix"]
+    settled_dir = f"{store.work_dir}/settled"
     while not done and step < 2 * max_iterations:
+        passes = step // 2
+        if (
+            step % 2 == 0 and passes >= 2 and passes % prune_every == 0
+            and rows >= prune_min_rows and not store.suffix.get(step)
+        ):
+            rows = _prune(store, step, rows, settled_dir, min_hot_rows)
+            store.save_progress(
+                {"step": step, "rows": rows, "changed": pass_changes, "converged": done,
+                 "suffix": store.suffix.get(step, "")}
+            )
         current = links.select("hi", "lo") if step == 0 else store.read(step)
         wide = None
         if step % 2 == 0:
@@ -154,7 +208,30 @@ def star_forest(
         store.save(final, step, force_durable=True)
         store.save_progress({"step": step, "rows": rows, "changed": pass_changes, "converged": done})
         store._cached.pop(step).unpersist()
-    return store.read(step), (step + 1) // 2, done, store.work_dir
+    state = store.read(step)
+    if storage.exists(spark, settled_dir):
+        settled = spark.read.schema(LINK_SCHEMA).option("recursiveFileLookup", "true").parquet(settled_dir)
+        state = state.unionByName(settled)
+    return state, (step + 1) // 2, done, store.work_dir
+
+
+def _prune(store: RoundStore, step: int, rows: int, settled_dir: str, min_hot_rows: int) -> int:
+    """Move the finished stars of round ``step`` to ``settled_dir``; return the links left."""
+    current = store.read(step)
+    hot_hi = find_hot_keys(current, "hi", rows, min_rows=min_hot_rows)
+    hot_lo = find_hot_keys(current, "lo", rows, min_rows=min_hot_rows)
+    flagged = _settled_flags(current, hot_hi, hot_lo).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flagged.where(F.col("settled")).select("hi", "lo").write.mode("overwrite").parquet(
+            f"{settled_dir}/before-{step:05d}"
+        )
+        obs = Observation(f"star-prune-{uuid.uuid4().hex}")
+        active = flagged.where(~F.col("settled")).select("hi", "lo")
+        store.replace(active.observe(obs, F.count(F.lit(1)).alias("rows")), step, "-active")
+        left = int(store.observed(obs, step)["rows"])
+    finally:
+        flagged.unpersist()
+    return left
 
 
 def connected_components(

@@ -33,9 +33,20 @@ class RoundStore:
         self.durable_every = durable_every
         self._written: set[int] = set()
         self._cached: dict[int, DataFrame] = {}
+        self.suffix: dict[int, str] = {}
 
-    def path(self, step: int) -> str:
-        return f"{self.work_dir}/round-{step:05d}"
+    def path(self, step: int, suffix: str | None = None) -> str:
+        tag = self.suffix.get(step, "") if suffix is None else suffix
+        return f"{self.work_dir}/round-{step:05d}{tag}"
+
+    def replace(self, df: DataFrame, step: int, suffix: str) -> None:
+        """Write a new version of round ``step`` beside the old one and switch to it."""
+        old = self.path(step)
+        df.write.mode("overwrite").parquet(self.path(step, suffix))
+        self.suffix[step] = suffix
+        if step in self._written:
+            storage.delete(self.spark, old)
+        self._written.add(step)
 
     def is_durable(self, step: int) -> bool:
         return step % self.durable_every == 0

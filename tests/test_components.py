@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from linkgraph import connected_components
 from linkgraph.operators.components import star_forest
@@ -109,3 +108,33 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, tmp_path):
     plan = _plan(labels)
     assert "Python" not in plan
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
+
+
+def test_pruning_finished_stars_keeps_labels(edges):
+    pairs = random_union(5, graphs=120) + [(i, i + 1) for i in range(100_000, 100_300)]
+    expected = union_find_labels(pairs)
+    links = canonical_links(edges(pairs))
+    sizes = []
+    state, passes, done, work = star_forest(
+        links, prune_every=1, prune_min_rows=0,
+        on_round=lambda step, changed, rows: sizes.append(rows),
+    )
+    assert done
+    centre = {r["hi"]: r["lo"] for r in state.groupBy("hi").min("lo").withColumnRenamed("min(lo)", "lo").collect()}
+    got = {v: centre.get(v, v) for v in expected}
+    assert got == expected
+    # The long path is still contracting when the small graphs are done, so
+    # the later working states are much smaller than the full link set.
+    assert min(sizes[4:]) < state.count() / 2
+
+
+def test_pruned_run_resumes(spark, edges, tmp_path):
+    pairs = random_union(9, graphs=40) + [(i, i + 1) for i in range(50_000, 50_200)]
+    links = canonical_links(edges(pairs))
+    work = f"file://{tmp_path}/rounds"
+    star_forest(links, max_iterations=3, work_dir=work, prune_every=1, prune_min_rows=0)
+    state, _, done, _ = star_forest(links, work_dir=work, prune_every=1, prune_min_rows=0)
+    assert done
+    centre = {r[0]: r[1] for r in state.groupBy("hi").min("lo").collect()}
+    expected = union_find_labels(pairs)
+    assert {v: centre.get(v, v) for v in expected} == expected

@@ -1,7 +1,6 @@
 """The propagation steps and loop on small graphs worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkgraph import (
     adjacency,

@@ -2,11 +2,10 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from linkgraph.streaming.ingest import ingest_events, read_ingested
 from linkgraph.streaming.labels import current_labels, maintain_labels
-from linkgraph.streaming.source import EVENT_SCHEMA, event_stream
+from linkgraph.streaming.source import EVENT_SCHEMA
 from linkgraph.streaming.watermark import late_deliveries, window_link_counts
 
 T0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
