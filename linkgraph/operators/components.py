@@ -282,7 +282,11 @@ def _labels(edges, method, max_iterations, allow_partial, work_dir, durable_ever
     )
     if not done and not allow_partial:
         raise NotConverged(f"labels not final after {max_iterations} passes")
-    centre = state.groupBy("hi").agg(F.min("lo").alias("component_id"))
+    if done:
+        # In a star forest every hi has exactly one link, to its centre.
+        centre = state.select("hi", F.col("lo").alias("component_id"))
+    else:
+        centre = state.groupBy("hi").agg(F.min("lo").alias("component_id"))
     return (
         vertices(edges)
         .join(centre.withColumnRenamed("hi", "node"), "node", "left")

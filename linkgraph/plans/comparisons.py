@@ -108,7 +108,7 @@ def clustering_agreement_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating each result.
+# Expected-result SQL (DuckDB, over views named like the tables), used by the tests.
 _UPDATED = "(SELECT src, dst FROM link_edges UNION ALL SELECT src, dst FROM link_events)"
 
 

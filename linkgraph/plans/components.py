@@ -136,7 +136,36 @@ def high_score_components_job(spark: SparkSession, tables: str, min_score: float
     return connected_components(edges)
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating each result.
+# Members per chunk of a component's member list.
+CHUNK_ROWS = 100_000
+
+
+def component_member_chunks(labels: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Every component's member ids, ascending, in chunks of about ``chunk_rows``.
+
+    The (component_id, node) pairs are range-partitioned (on sampled
+    bounds) into slices of about ``chunk_rows`` rows, so a chunk is one contiguous slice of one
+    component and no task ever holds a whole large component.  Rows:
+    component_id, chunk (0, 1, ... in node order), members.
+    """
+    total = labels.count()
+    slices = max(1, -(-total // chunk_rows))
+    ranged = labels.repartitionByRange(slices, "component_id", "node")
+    pieces = ranged.groupBy(F.spark_partition_id().alias("slice"), "component_id").agg(
+        F.sort_array(F.collect_list("node")).alias("members")
+    )
+    # A component spans at most ``slices`` pieces, so this window stays small.
+    order = Window.partitionBy("component_id").orderBy("slice")
+    return pieces.select(
+        "component_id", (F.row_number().over(order) - 1).cast("bigint").alias("chunk"), "members"
+    )
+
+
+def component_member_chunks_job(spark: SparkSession, tables: str) -> DataFrame:
+    return component_member_chunks(link_labels(spark, tables))
+
+
+# Expected-result SQL (DuckDB, over views named like the tables), used by the tests.
 _LABELS = labels_cte("link_edges")
 
 COMPONENT_SIZES_SQL = f"""

@@ -94,7 +94,7 @@ def label_history_by_month_job(spark: SparkSession, tables: str) -> DataFrame:
     ).select("node", "component_id", "valid_from", "valid_to")
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating each result.
+# Expected-result SQL (DuckDB, over views named like the tables), used by the tests.
 def _month_labels_sql() -> str:
     ctes = []
     selects = []

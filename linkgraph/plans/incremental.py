@@ -66,7 +66,7 @@ def resume_components_job(
     return write_table(labels, target)
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating each result.
+# Expected-result SQL (DuckDB, over views named like the tables), used by the tests.
 INCREMENTAL_LABEL_MERGE_SQL = f"""
 WITH RECURSIVE {labels_cte("link_edges", "old")},
 {labels_cte("(SELECT src, dst FROM link_edges UNION ALL SELECT src, dst FROM link_events)", "new")}

@@ -244,7 +244,7 @@ def approx_heavy_endpoints_job(
     )
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating each result.
+# Expected-result SQL (DuckDB, over views named like the tables), used by the tests.
 _ENDS = """
 ends AS (SELECT src AS node, CASE WHEN src <> dst THEN dst END AS other FROM link_edges WHERE src IS NOT NULL
          UNION ALL

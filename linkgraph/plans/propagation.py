@@ -116,7 +116,7 @@ def graph_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating each result.
+# Expected-result SQL (DuckDB, over views named like the tables), used by the tests.
 EDGE_TABLE_SQL = "SELECT src::BIGINT AS src, dst::BIGINT AS dst FROM link_edges"
 
 VERTICES_SQL = """

@@ -161,7 +161,7 @@ def answer_lookups(queries: DataFrame, labels: DataFrame) -> DataFrame:
     return tagged.select("query_id", "left_id", "right_id", linked.alias("linked"))
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating each result.
+# Expected-result SQL (DuckDB, over views named like the tables), used by the tests.
 WITH_VERTICES_SQL = """
 SELECT src, dst FROM link_edges UNION ALL SELECT record_id, record_id FROM records"""
 

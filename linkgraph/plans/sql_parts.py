@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the jobs return.
+"""Shared pieces of the expected-result SQL that states what the jobs return.
 
 The SQL is written for DuckDB over views named like the input tables and is
 used only to test the jobs: it computes labels by plain reachability, which

@@ -1,4 +1,4 @@
-"""Small reference implementations and result normalisation for the tests."""
+"""Small plain-Python implementations and result normalisation for the tests."""
 
 import datetime as dt
 import math

@@ -7,6 +7,7 @@ from linkgraph.plans import components, text
 
 def test_command_line_job_writes_sorted_lines(spark, tmp_path):
     source = tmp_path / "edges.txt"
+    # A small edge-list file made up for the test.
     source.write_text("5 4\n\n 3,2 \n9\t9\n2 -7, extra\n")
     out = f"{tmp_path}/out"
     assert text.main([str(source), out]) == 0
@@ -19,6 +20,8 @@ def test_command_line_job_writes_sorted_lines(spark, tmp_path):
 
 def test_command_line_job_fails_on_a_bad_line_and_writes_nothing(spark, tmp_path, capsys):
     source = tmp_path / "edges.txt"
+    # Made up for the test: a header line makes the file malformed.
+    # Made up for the test: a header line makes the file malformed.
     source.write_text("1 2\nsrc,dst\n")
     out = f"{tmp_path}/out"
     assert text.main([str(source), out]) == 1
@@ -36,3 +39,18 @@ def test_score_filter_reaches_the_scan(spark, tmp_path):
     plan = labels._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(score,0.9)" in plan
     assert sorted(tuple(r) for r in labels.collect()) == [(1, 1), (2, 1)]
+
+
+def test_member_chunks_are_bounded_and_ordered(spark):
+    from linkgraph.plans.components import component_member_chunks
+
+    labels = spark.createDataFrame(
+        [(n, 0 if n < 700 else 700) for n in range(1000)] + [(-5, -5)], "node long, component_id long"
+    )
+    chunks = component_member_chunks(labels, chunk_rows=128).collect()
+    by_component = {}
+    for row in sorted(chunks, key=lambda r: (r["component_id"], r["chunk"])):
+        assert 0 < len(row["members"]) <= 2 * 128
+        by_component.setdefault(row["component_id"], []).extend(row["members"])
+    assert by_component == {-5: [-5], 0: list(range(700)), 700: list(range(700, 1000))}
+    assert max(r["chunk"] for r in chunks if r["component_id"] == 0) >= 2

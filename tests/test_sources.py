@@ -12,6 +12,7 @@ from linkgraph.sources.labels import read_components, write_components
 from linkgraph.sources.legacy import legacy_labels
 from linkgraph.sources.random_graph import edge_count, random_graph
 
+# Edge-list lines made up for the test, malformed ones on purpose.
 GOOD_LINES = [
     ("1 2", (1, 2)),
     ("2,3", (2, 3)),
@@ -123,3 +124,14 @@ def test_label_files_ascend_by_node(spark, tmp_path):
                 nodes += [int(line.split(",")[0]) for line in fh]
     assert nodes == sorted(nodes) and len(nodes) == 1000
     assert sorted(read_components(spark, out).collect()) == sorted(labels.collect())
+
+
+@pytest.mark.parametrize("n,f", [(300, 0.5), (60, 20.0)])
+def test_random_graph_selection_across_buckets(spark, monkeypatch, n, f):
+    from linkgraph.sources import random_graph as rg
+
+    whole = sorted(rg.random_graph(spark, n, f, seed=3).collect())
+    monkeypatch.setattr(rg, "BUCKET_ROWS", 16)
+    split = sorted(rg.random_graph(spark, n, f, seed=3).collect())
+    assert split == whole
+    assert len([r for r in split if r[0] != r[1]]) == rg.edge_count(n, f)

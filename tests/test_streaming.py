@@ -15,6 +15,7 @@ def at(minutes):
     return T0 + dt.timedelta(minutes=minutes)
 
 
+# Every event below is made up for the test.
 def write_events(spark, folder, rows, name):
     spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
 
