@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.operators.components import connected_components
@@ -88,12 +88,15 @@ def _slices(firsts: DataFrame, slice_rows: int) -> list[int]:
     return starts or [0]
 
 
-def _slice_of(batch, starts: list[int]):
-    """Column: index of the slice holding ``batch``."""
-    index = F.lit(0)
-    for i, start in enumerate(starts[1:], start=1):
-        index = F.when(batch >= F.lit(start), F.lit(i)).otherwise(index)
-    return index
+def _slice_of(value: Column, starts: list) -> Column:
+    """Column: index of the slice holding ``value``, given every slice's first value.
+
+    It counts the later slices' first values that are at most ``value``.
+    """
+    if len(starts) <= 1:
+        return F.lit(0)
+    bounds = F.array(*[F.lit(v) for v in starts[1:]])
+    return F.size(F.filter(bounds, lambda start: start <= value))
 
 
 def prepare(edges: DataFrame, events: DataFrame, slice_rows: int = SLICE_ROWS):
@@ -311,10 +314,8 @@ def lookup_answers(
     begins = dict(
         firsts.groupBy("slice").agg(F.min("first_arrival_time").alias("t")).collect()
     )
-    slice_of_ask = F.lit(0)
-    for i in range(1, len(starts)):
-        slice_of_ask = F.when(F.col("asked_at") >= F.lit(begins[i]), F.lit(i)).otherwise(slice_of_ask)
-    asks = asks.withColumn("slice", slice_of_ask)
+    first_times = [None] + [begins[i] for i in range(1, len(starts))]
+    asks = asks.withColumn("slice", _slice_of(F.col("asked_at"), first_times))
     ev_parts, ask_parts = [], []
     for i, lab in enumerate(labels):
         part = firsts.where(F.col("slice") == i)
