@@ -136,9 +136,9 @@ def star_forest(
     loop ends after a large-star step that moved no link while every ``hi``
     had a single smaller neighbour (a star forest), or after a whole pass
     without change.  ``max_iterations`` bounds the passes.  The state is
-    written durably every ``durable_every`` steps and at the end (cached in
-    between), and a restart with the same ``work_dir`` resumes after the
-    last written step.  ``row_estimate`` (an upper bound on the links, such
+    written durably every ``durable_every`` steps (every step by default)
+    and at the end, cached in between; a restart with the same ``work_dir``
+    resumes after the last written step.  ``row_estimate`` (an upper bound on the links, such
     as the input row count) lets the first step look for hot keys without a
     separate pass.  From the third pass on, every ``prune_every`` passes
     and while at least ``prune_min_rows`` links remain, finished stars are
