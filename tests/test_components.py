@@ -138,3 +138,12 @@ def test_pruned_run_resumes(spark, edges, tmp_path):
     centre = {r[0]: r[1] for r in state.groupBy("hi").min("lo").collect()}
     expected = union_find_labels(pairs)
     assert {v: centre.get(v, v) for v in expected} == expected
+
+
+def test_round_state_plans_do_not_grow(edges):
+    from linkgraph import adjacency, converge
+
+    path = edges([(i, i + 1) for i in range(300)])
+    for state in (star_forest(canonical_links(path))[0], converge(adjacency(path)).state):
+        plan = state._jdf.queryExecution().analyzed().toString()
+        assert "Join" not in plan and "Aggregate" not in plan
