@@ -54,3 +54,43 @@ def test_member_chunks_are_bounded_and_ordered(spark):
         by_component.setdefault(row["component_id"], []).extend(row["members"])
     assert by_component == {-5: [-5], 0: list(range(700)), 700: list(range(700, 1000))}
     assert max(r["chunk"] for r in chunks if r["component_id"] == 0) >= 2
+
+
+def _rounds_by_recurrence(pairs):
+    """Rounds of the propagation recurrence until one changes nothing, in plain Python."""
+    state = set()
+    for a, b in pairs:
+        state |= {(a, b), (b, a), (a, a), (b, b)}
+    rounds = 0
+    while True:
+        rounds += 1
+        low = {}
+        for l, x in state:
+            low[l] = min(low.get(l, l), x)
+        nxt = set()
+        for l, x in state:
+            m = low[l]
+            nxt.add((m, x))
+            nxt.add((x, m) if x != m else (l, l))
+        if nxt == state:
+            return rounds
+        state = nxt
+
+
+def test_benchmark_summary_laws(spark, tmp_path):
+    from linkgraph.plans import benchmark
+    from linkgraph.sources.random_graph import edge_count, random_graph
+
+    # A small specification table made up for the test.
+    specs = [(1, 0, 1.0, 1), (2, 1, 3.0, 2), (3, 20, 10.0, 3), (4, 300, 0.5, 4)]
+    spark.createDataFrame(specs, "spec_id long, num_nodes long, edge_factor double, seed long") \
+        .write.parquet(f"{tmp_path}/graph_specs.parquet")
+    rows = {r["spec_id"]: r for r in benchmark.benchmark_summary_job(spark, str(tmp_path)).collect()}
+    for spec_id, n, f, seed in specs:
+        row = rows[spec_id]
+        m = edge_count(n, f) if n > 1 else 0
+        assert row["num_nodes"] == n and row["num_edges"] == m + n
+        assert n - m <= row["components"] <= n
+        pairs = [tuple(r) for r in random_graph(spark, n, f, seed).collect()]
+        assert row["iterations"] == (_rounds_by_recurrence(pairs) if pairs else 1)
+    assert rows[1]["components"] == 0 and rows[1]["iterations"] == 1
