@@ -94,3 +94,21 @@ def test_benchmark_summary_laws(spark, tmp_path):
         pairs = [tuple(r) for r in random_graph(spark, n, f, seed).collect()]
         assert row["iterations"] == (_rounds_by_recurrence(pairs) if pairs else 1)
     assert rows[1]["components"] == 0 and rows[1]["iterations"] == 1
+
+
+def test_incremental_merge_leaves_the_new_labels(spark, data_dir, tmp_path):
+    from linkgraph import connected_components
+    from linkgraph.plans import incremental
+    from linkgraph.plans.tables import read_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = f"{tmp_path}/labels"
+    changes = incremental.incremental_label_merge_job(spark, folder, output=out)
+    merged = sorted(tuple(r) for r in spark.read.parquet(f"{out}/v2").select("node", "component_id").collect())
+    edges = read_table(spark, folder, "link_edges").select("src", "dst").unionByName(
+        read_table(spark, folder, "link_events").select("src", "dst")
+    )
+    assert merged == sorted(tuple(r) for r in connected_components(edges).collect())
+    old = {r[0]: r[1] for r in spark.read.parquet(f"{out}/v1").collect()}
+    for node, label, previous in changes.collect():
+        assert previous == old.get(node) and previous != label
