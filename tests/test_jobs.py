@@ -112,3 +112,22 @@ def test_incremental_merge_leaves_the_new_labels(spark, data_dir, tmp_path):
     old = {r[0]: r[1] for r in spark.read.parquet(f"{out}/v1").collect()}
     for node, label, previous in changes.collect():
         assert previous == old.get(node) and previous != label
+
+
+def test_ingest_writes_clean_and_quarantine_tables(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from linkgraph.plans.tables import read_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = f"{tmp_path}/ingest"
+    rows = text.edge_text_ingest_job(spark, folder, output=out).collect()
+    clean = spark.read.parquet(f"{out}/clean_edges").collect()
+    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
+    assert len(clean) + len(quarantine) == len(rows)
+    assert all(r["src"] is not None and r["dst"] is not None for r in clean)
+    assert {r["error"] for r in quarantine} <= {"too_few_fields", "not_a_number"}
+    keys = {(r["file_name"], r["line_no"]) for r in clean} | {(r["file_name"], r["line_no"]) for r in quarantine}
+    # A blank line holds nothing but characters up to U+0020.
+    blank = read_table(spark, folder, "edge_text").where(F.col("value").rlike(r"^[\x00-\x20]*$")).count()
+    assert len(keys) == read_table(spark, folder, "edge_text").count() - blank
