@@ -131,3 +131,16 @@ def test_ingest_writes_clean_and_quarantine_tables(spark, data_dir, tmp_path):
     # A blank line holds nothing but characters up to U+0020.
     blank = read_table(spark, folder, "edge_text").where(F.col("value").rlike(r"^[\x00-\x20]*$")).count()
     assert len(keys) == read_table(spark, folder, "edge_text").count() - blank
+
+
+def test_resumable_job_writes_its_labels_once(spark, data_dir, tmp_path):
+    from linkgraph.plans import incremental
+
+    folder = os.path.join(data_dir, "sf0.001")
+    work = f"file://{tmp_path}/resume"
+    first = sorted(tuple(r) for r in incremental.resume_components_job(spark, folder, work_dir=work).collect())
+    stamp = os.path.getmtime(f"{tmp_path}/resume/labels")
+    again = sorted(tuple(r) for r in incremental.resume_components_job(spark, folder, work_dir=work).collect())
+    assert again == first
+    assert os.path.getmtime(f"{tmp_path}/resume/labels") == stamp
+    assert not [n for n in os.listdir(f"{tmp_path}/resume") if "inprogress" in n]
