@@ -76,3 +76,24 @@ def test_watermark_drops_late_deliveries(spark):
     assert late == [(3, 2)]
     counts = {r["window_start"].hour: r["links"] for r in window_link_counts(events).collect()}
     assert counts == {0: 1, 3: 1, 5: 1}
+
+
+def test_live_window_counts_emit_closed_windows(spark, tmp_path):
+    from linkgraph.streaming.watermark import window_counts_stream
+
+    src = f"{tmp_path}/in"
+    write_events(spark, src, [(1, 1, 2, "r", at(10), at(11), 0), (1, 1, 2, "r", at(10), at(12), 0)], "part-a")
+    write_events(spark, src, [(2, 1, 2, "r", at(300), at(301), 1)], "part-b")
+    write_events(spark, src, [(3, 1, 2, "r", at(480), at(481), 2)], "part-c")
+    stream = (spark.readStream.format("parquet").schema(EVENT_SCHEMA)
+              .option("maxFilesPerTrigger", 1).load(f"{src}/*"))
+    name = "live_counts_test"
+    query = (window_counts_stream(stream).writeStream.format("memory").queryName(name)
+             .outputMode("append").option("checkpointLocation", f"{tmp_path}/ckpt")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = {r["window_start"].hour: r["links"] for r in spark.table(name).collect()}
+    # The watermark reaches 06:00 (08:00 minus two hours): the 00:00 and 05:00
+    # windows are closed and emitted once; the repeated delivery counts once.
+    assert rows.get(0) == 1 and rows.get(5) == 1
+    assert 8 not in rows
