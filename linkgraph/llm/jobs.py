@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import byte_bpe, order_minhash, packing, token_counts
+from linkgraph.llm import byte_bpe, order_minhash, packing, projection_search, token_counts
 from linkgraph.llm.vocabulary import vocabulary_file
 from linkgraph.plans.tables import read_table
 
@@ -42,3 +42,9 @@ def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in the packed training sequences."""
     return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary_file(TOKENIZER_FILE))
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return projection_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
