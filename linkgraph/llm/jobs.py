@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import byte_bpe, order_minhash, packing, projection_search, token_counts
+from linkgraph.llm import byte_bpe, language_mixture, order_minhash, packing, projection_search, token_counts
 from linkgraph.llm.vocabulary import vocabulary_file
 from linkgraph.plans.tables import read_table
 
@@ -48,3 +48,11 @@ def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding."""
     vectors = read_table(spark, folder, "embeddings")
     return projection_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learnt from two thirds of them; ``held_out`` marks the rest."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(language_mixture.training_third(F.col("doc_id")) == 1, F.lit(False))
+    found = language_mixture.identify(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
