@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import byte_bpe, language_mixture, order_minhash, packing, projection_search, token_counts
+from linkgraph.llm import byte_bpe, language_mixture, order_minhash, packing, personal_data, projection_search, token_counts
 from linkgraph.llm.vocabulary import vocabulary_file
 from linkgraph.plans.tables import read_table
 
@@ -56,3 +56,14 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(language_mixture.training_third(F.col("doc_id")) == 1, F.lit(False))
     found = language_mixture.identify(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document, with a digest of what is in standard form."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        *(f"n_{kind}" for kind in personal_data.KINDS),
+        F.sha2("standard_spans", 256).alias("base_sha256"),
+        "spans",
+    )
