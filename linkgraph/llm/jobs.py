@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import byte_bpe, chosen_path_join, language_mixture, order_minhash, packing, personal_data, projection_search, token_counts
+from linkgraph.llm import byte_bpe, chosen_path_join, language_mixture, license_scan, order_minhash, packing, personal_data, projection_search, token_counts
 from linkgraph.llm.vocabulary import vocabulary_file
 from linkgraph.plans.tables import read_table
 
@@ -72,3 +72,8 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicate texts and number of links of every document."""
     return chosen_path_join.similar_texts(read_table(spark, folder, "documents"))
+
+
+def licenses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return license_scan.find_licenses(read_table(spark, folder, "documents"))
