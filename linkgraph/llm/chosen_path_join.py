@@ -52,9 +52,9 @@ def runs_needed(similarity: float, recall: float, depth: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
-def shingle_set(text: str) -> np.ndarray:
-    """The distinct shingles of a text, as sorted 32-bit hash values."""
-    return np.unique((shingle_hashes(text) >> np.uint64(32)).astype(np.uint32))
+def shingle_sets(texts: list[str]) -> list[np.ndarray]:
+    """The distinct shingles of each text, as sorted 32-bit hash values."""
+    return list(map(np.unique, shingle_hashes(texts)))
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -89,11 +89,12 @@ def _shingle_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, a digest of the set of shingles and its sketch; null for texts without words."""
 
     def prepare():
-        def one(text: str) -> tuple[bytes | None, bytes | None]:
-            shingles = shingle_set(text)
-            return _set_id(shingles), sketch(shingles).tobytes() if len(shingles) else None
+        def work(texts: list[str]) -> list[pa.Array]:
+            sets = shingle_sets(texts)
+            sketches = [sketch(own).tobytes() if len(own) else None for own in sets]
+            return [pa.array(map(_set_id, sets), pa.binary()), pa.array(sketches, pa.binary())]
 
-        return lambda texts: [pa.array(c, pa.binary()) for c in zip(*map(one, texts), strict=True)]
+        return work
 
     return map_texts(docs, "set_id binary, sketch binary", prepare)
 
@@ -276,7 +277,7 @@ def _compared(docs: DataFrame, classes: DataFrame, buckets: DataFrame, similarit
 
     def prepare():
         def work(texts: list[str]) -> list[pa.Array]:
-            sets = [shingle_set(text) for text in texts]
+            sets = shingle_sets(texts)
             return [pa.array([f(own) for own in sets], pa.binary()) for f in (_set_id, np.ndarray.tobytes)]
 
         return work

@@ -67,10 +67,6 @@ _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(0, 1 << 32, BANDS, dtype=np.uint32) | np.uint32(1)
 
 
-def _shingles(text: str) -> np.ndarray:
-    return (shingle_hashes(text) >> np.uint64(32)).astype(np.uint32)
-
-
 def _level(size: int) -> int:
     """Blocks of ``2 ** level`` shingles; two in a row hold any notice of ``size`` shingles, wherever it begins."""
     return (size - 1).bit_length()
@@ -81,7 +77,7 @@ class Scanner:
 
     def __init__(self, notices: dict[str, tuple[str, ...]]):
         self.names = [name for name, texts in notices.items() for _ in texts]
-        self.sets = [np.unique(_shingles(text)) for texts in notices.values() for text in texts]
+        self.sets = list(map(np.unique, shingle_hashes([text for texts in notices.values() for text in texts])))
         if any(len(own) == 0 for own in self.sets):
             raise ValueError("a notice needs words")
         # For each level that has notices: by band, the notices with a smallest value,
@@ -116,7 +112,7 @@ class Scanner:
 
         Of licenses whose notices overlap, only the one with the larger share is found.
         """
-        own = [_shingles(text) for text in texts]
+        own = shingle_hashes(texts)
         ends = np.cumsum([len(shingles) for shingles in own], dtype=np.int64)
         every, places = np.concatenate([np.empty(0, dtype=np.uint32), *own]), defaultdict(set)
         for start, end, notice in self._candidates(every) if len(every) else ():
