@@ -33,9 +33,11 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 #: Min-hash coordinates of a sketch.
 SKETCH = 64
-#: Splits before buckets are first counted, and after which a bucket is compared as it is.
+#: Splits before buckets are first counted, from one count to the next, and after
+#: which a bucket is compared as it is.
 FIRST_DEPTH = 3
-LAST_DEPTH = 8
+MORE_DEPTH = 2
+LAST_DEPTH = 7
 #: Sets that are compared in full at a time.
 BLOCK_SETS = 500
 
@@ -118,14 +120,17 @@ def _first_nodes(classes: DataFrame, similarity: float, runs: int) -> DataFrame:
 
 
 def _next_nodes(nodes: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """One more split of the given nodes."""
+    """The nodes that follow the given ones after :data:`MORE_DEPTH` splits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                before = batch.column(1).to_numpy().view(np.uint64)
-                rows, after = _split(before, _sketches(batch.column(2)), similarity)
-                found = [batch.column(0).take(pa.array(rows)), pa.array(after.view(np.int64))]
+                sketches, owner = _sketches(batch.column(2)), np.arange(batch.num_rows)
+                reached = batch.column(1).to_numpy().view(np.uint64)
+                for _ in range(MORE_DEPTH):
+                    rows, reached = _split(reached, sketches[owner], similarity)
+                    owner = owner[rows]
+                found = [batch.column(0).take(pa.array(owner)), pa.array(reached.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(found, ["set_id", "node"])
 
     with_sketch = nodes.join(classes.select("set_id", "sketch"), "set_id").select("set_id", "node", "sketch")
@@ -137,7 +142,7 @@ def _buckets(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
     spark = classes.sparkSession
     nodes = _first_nodes(classes, similarity, runs_needed(similarity, recall, FIRST_DEPTH))
     done = None
-    for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
+    for depth in range(FIRST_DEPTH, LAST_DEPTH + 1, MORE_DEPTH):
         sizes = nodes.groupBy("node").agg(
             F.count("*").alias("sets"), *(F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"members{i}") for i in (0, 1))
         )
