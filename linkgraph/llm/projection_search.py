@@ -82,6 +82,11 @@ class KdTree:
             yield distance, node
 
 
+def _reach(point: np.ndarray, factor: float, bound: float) -> float:
+    """Squared projected distance to search, with room for rounding in the projections."""
+    return factor * bound**2 + 1e-9 * (1 + float(point @ point))
+
+
 def _weights(size: int) -> np.ndarray:
     return np.random.default_rng(SEED).standard_normal((size, PROJECTIONS))
 
@@ -125,7 +130,7 @@ def _with_cells(rows: DataFrame, tree: KdTree, size: int, factor: float | None)
             bounds = batch.column("bound").to_pylist() if factor else [0.0] * batch.num_rows
             for i, (point, bound) in enumerate(zip(_matrix(batch.column("vector")) @ weights, bounds, strict=True)):
                 for distance, cell in tree.near(point):
-                    if distance > (factor or 0) * bound**2 and cells and take[-1] == i:
+                    if factor and distance > _reach(point, factor, bound):
                         break
                     take.append(i)
                     cells.append(cell)
@@ -144,10 +149,11 @@ def _search(index: DataFrame, queries: DataFrame, neighbours: int, size: int) ->
     def one(tree: KdTree, vectors, points, ids, query, place, own: int, bound: float) -> tuple[np.ndarray, np.ndarray]:
         best, names = np.empty(0), np.empty(0, dtype=np.int64)
         for distance, leaf in tree.near(place):
-            if distance > factor * bound**2:  # a nearer vector would be an outlier from here on
+            reach = _reach(place, factor, bound)
+            if distance > reach:  # a nearer vector would be an outlier from here on
                 break
             rows = tree.leaves[leaf]
-            rows = rows[(((points[rows] - place) ** 2).sum(axis=1) <= factor * bound**2) & (ids[rows] != own)]
+            rows = rows[(((points[rows] - place) ** 2).sum(axis=1) <= reach) & (ids[rows] != own)]
             found = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
             best, names = np.concatenate([best, found]), np.concatenate([names, ids[rows]])
             order = np.lexsort((names, best))[:neighbours]
@@ -196,7 +202,8 @@ def nearest_neighbours(
     """
     index, asked = _usable(vectors, key, column), _usable(queries, key, column).distinct()
     first = index.select(F.size("vector")).first()
-    size = first[0] if first else 1
+    size = first[0] if first else 0
+    asked = asked.where(F.size("vector") == size)
     # Of equal vectors only the smallest ids can be an answer: one more than asked for, as a query skips itself.
     copies = Window.partitionBy("vector").orderBy("id")
     index = index.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= neighbours + 1)

@@ -8,8 +8,8 @@ piece and merges only the distinct pieces that are left.
 
 from __future__ import annotations
 
-import json
 import re
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from linkgraph.llm.byte_bpe import Encoder
 from linkgraph.llm.texts import map_texts
-from linkgraph.llm.vocabulary import check_plain_byte_level, json_ranks, split_pieces
+from linkgraph.llm.vocabulary import json_ranks, split_pieces
 
 
 def whole_tokens(content: bytes) -> list[str]:
@@ -29,11 +29,11 @@ def whole_tokens(content: bytes) -> list[str]:
     are no valid text on their own are left out, and so are special tokens,
     which are found before a text is split.
     """
-    check_plain_byte_level(json.loads(content))
-    tokenizer = Tokenizer.from_str(content.decode())
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    texts = {tokenizer.decode([i], skip_special_tokens=False) for i in tokenizer.get_vocab().values()}
-    known = sorted(t for t in texts - special if t and "�" not in t)
+    ranks, _ = json_ranks(content)
+    tokenizer, known = Tokenizer.from_str(content.decode()), []
+    for token in ranks:
+        with suppress(UnicodeDecodeError):
+            known.append(token.decode())
     alone = tokenizer.encode_batch_fast(known, add_special_tokens=False)
     return [text for text, found in zip(known, alone, strict=True) if len(found.ids) == 1]
 
