@@ -169,6 +169,7 @@ def star_forest(
                 {"step": step, "rows": rows, "changed": pass_changes, "converged": done,
                  "suffix": store.suffix.get(step, "")}
             )
+            store.drop_replaced()
         current = links.select("hi", "lo") if step == 0 else store.read(step)
         wide = None
         if step % 2 == 0:

@@ -32,6 +32,7 @@ class RoundStore:
         self.schema = schema
         self.durable_every = durable_every
         self._written: set[int] = set()
+        self._replaced: list[str] = []
         self._cached: dict[int, DataFrame] = {}
         self.suffix: dict[int, str] = {}
 
@@ -40,14 +41,22 @@ class RoundStore:
         return f"{self.work_dir}/round-{step:05d}{tag}"
 
     def replace(self, df: DataFrame, step: int, suffix: str) -> None:
-        """Write a new version of round ``step`` beside the old one and switch to it."""
+        """Write a new version of round ``step`` beside the old one and switch to it.
+
+        The old version stays until ``drop_replaced``, which may run once the
+        saved progress names the new one.
+        """
         old = self.path(step)
         df.write.mode("overwrite").parquet(self.path(step, suffix))
         self.suffix[step] = suffix
         if step in self._written:
-            storage.delete(self.spark, old)
+            self._replaced.append(old)
         self._written.add(step)
 
+    def drop_replaced(self) -> None:
+        while self._replaced:
+            storage.delete(self.spark, self._replaced.pop())
+
     def is_durable(self, step: int) -> bool:
         return step % self.durable_every == 0
 

@@ -87,15 +87,18 @@ def clustering_agreement_job(spark: SparkSession, tables: str) -> DataFrame:
     both = _both_sides(spark, tables)
 
     def pairs(n):
-        return n * (n - 1) / 2
+        n = n.cast("decimal(19,0)")
+        return (n * (n - 1)).cast("decimal(38,0)")
 
     cells = both.groupBy("component_id", "legacy_id").agg(F.count(F.lit(1)).alias("n"))
     ours = cells.groupBy("component_id").agg(F.sum("n").alias("n"))
     theirs = cells.groupBy("legacy_id").agg(F.sum("n").alias("n"))
-    nodes = ours.agg(F.sum("n").alias("v")).first()["v"] or 0
-    pairs_ours = ours.agg(F.sum(pairs(F.col("n")))).first()[0] or 0
-    pairs_legacy = theirs.agg(F.sum(pairs(F.col("n")))).first()[0] or 0
-    pairs_both = cells.agg(F.sum(pairs(F.col("n")))).first()[0] or 0
+    nodes, pairs_ours = ours.agg(F.sum("n"), F.sum(pairs(F.col("n")))).first()
+    pairs_legacy, pairs_both = (side.agg(F.sum(pairs(F.col("n")))).first()[0] for side in (theirs, cells))
+    # Both orders of a pair were counted, in whole numbers.
+    nodes, pairs_ours, pairs_legacy, pairs_both = (
+        nodes or 0, (pairs_ours or 0) // 2, (pairs_legacy or 0) // 2, (pairs_both or 0) // 2
+    )
     row = (
         int(nodes), int(pairs_ours), int(pairs_legacy), int(pairs_both),
         pairs_both / pairs_ours if pairs_ours else None,

@@ -107,7 +107,7 @@ def component_edge_counts_job(spark: SparkSession, tables: str) -> DataFrame:
             "num_nodes",
             F.coalesce("num_pairs", F.lit(0)).cast("bigint").alias("num_pairs"),
             F.coalesce("num_rows", F.lit(0)).cast("bigint").alias("num_rows"),
-            F.when(n > 1, F.coalesce("num_pairs", F.lit(0)) / (n * (n - 1) / 2))
+            F.when(n > 1, F.coalesce("num_pairs", F.lit(0)) / (n.cast("double") * (n - 1) / 2))
             .cast("double")
             .alias("density"),
         )

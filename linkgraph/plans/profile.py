@@ -125,7 +125,7 @@ def edge_quality_report_job(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(_both() & (F.col("src") == F.col("dst"))).alias("loop_rows"),
         F.count_if(_link()).alias("link_rows"),
     ).first()
-    distinct_rows = edges.distinct().count()
+    distinct_rows = edges.select("edge_id").distinct().count()  # a repeated id repeats its row
     distinct_pairs = _pairs(edges).select("node_a", "node_b").distinct().count()
     ends = edges.select("src", "dst")
     ends = attach(ends, "src", records.withColumn("__src_known", F.lit(True)), "__rid")

@@ -43,6 +43,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run."""
     fs, p = _fs_and_path(spark, path)
@@ -74,11 +79,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    # Renaming over the old file leaves no moment without one.
+    context = spark.sparkContext
+    rename = getattr(context._jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
     _, final = _fs_and_path(spark, path)
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(p, final):
-        raise RuntimeError(f"could not write {path}")
+    files = context._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), context._jsc.hadoopConfiguration()
+    )
+    files.rename(p, final, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

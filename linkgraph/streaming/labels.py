@@ -29,7 +29,8 @@ def current_labels(spark: SparkSession, table: str, before_epoch: int | None = N
     base = spark.read.parquet(f"{table}/base").select("node", "component_id", F.lit(-1).alias("epoch"))
     if not storage.exists(spark, f"{table}/changes"):
         return base.drop("epoch")
-    changes = spark.read.parquet(f"{table}/changes").select("node", "component_id", "epoch")
+    # A stopped first write leaves a folder without files, which has no schema of its own.
+    changes = spark.read.schema("node bigint, component_id bigint, epoch int").parquet(f"{table}/changes")
     if before_epoch is not None:
         changes = changes.where(F.col("epoch") < before_epoch)
     latest = Window.partitionBy("node").orderBy(F.desc("epoch"))

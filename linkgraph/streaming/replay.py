@@ -25,6 +25,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +129,11 @@ def _per_slice(firsts: DataFrame, labels: list[DataFrame], builder) -> DataFrame
     return out
 
 
+def _exact(table: pa.Table) -> pd.DataFrame:
+    """A pandas frame whose ids stay whole numbers beside nulls."""
+    return table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+
+
 # ---------------------------------------------------------------- merges
 
 MERGE_SCHEMA = "event_id bigint, left_component bigint, right_component bigint, merged_component bigint"
@@ -254,7 +260,12 @@ def components_per_batch(edges: DataFrame, events: DataFrame, slice_rows: int =
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return rows.groupBy("slice").applyInPandas(_replay_batches, BATCH_SCHEMA)
+
+    def replay(table: pa.Table) -> pa.Table:
+        found = pd.concat(_replay_batches(iter([_exact(table)])))
+        return pa.Table.from_pandas(found.astype("int64"), preserve_index=False)
+
+    return rows.groupBy("slice").applyInArrow(replay, BATCH_SCHEMA)
 
 
 # ---------------------------------------------------------------- lookups
@@ -337,5 +348,10 @@ def lookup_answers(
     return (
         ev_rows.groupBy("slice")
         .cogroup(ask_rows.groupBy("slice"))
-        .applyInPandas(_replay_lookups, LOOKUP_SCHEMA)
+        .applyInArrow(
+            lambda events, asks: pa.Table.from_pandas(
+                _replay_lookups(_exact(events), _exact(asks)), preserve_index=False
+            ),
+            LOOKUP_SCHEMA,
+        )
     )

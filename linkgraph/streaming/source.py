@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkgraph import storage
+
 EVENT_SCHEMA = (
     "event_id bigint, src bigint, dst bigint, rule string, event_time timestamp, "
     "arrival_time timestamp, batch_id bigint"
@@ -11,14 +13,13 @@ EVENT_SCHEMA = (
 
 
 def event_stream(spark: SparkSession, folder: str, name: str = "link_events") -> DataFrame:
-    """The ``<name>.parquet`` files of ``folder`` as a streaming DataFrame."""
-    return (
-        spark.readStream.format("parquet")
-        .schema(EVENT_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .load(folder)
-    )
+    """The table ``<name>.parquet`` of ``folder``, one file or a folder of them, as a stream."""
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.format("parquet").schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1)
+    if storage.is_folder(spark, table):
+        return reader.load(table)
+    # A stream reads folders only, so a single file is picked out of its folder.
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)
 
 
 def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:

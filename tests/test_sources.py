@@ -135,3 +135,9 @@ def test_random_graph_selection_across_buckets(spark, monkeypatch, n, f):
     split = sorted(rg.random_graph(spark, n, f, seed=3).collect())
     assert split == whole
     assert len([r for r in split if r[0] != r[1]]) == rg.edge_count(n, f)
+
+
+def test_unusual_line_ends_belong_to_later_fields(spark):
+    for end in "\x85\u2028\u2029":
+        row = parse_edge_lines(lines(spark, [f"1 2 {end}"])).first()
+        assert (row.src, row.dst) == (1, 2)

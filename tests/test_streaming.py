@@ -5,7 +5,7 @@ import datetime as dt
 
 from linkgraph.streaming.ingest import ingest_events, read_ingested
 from linkgraph.streaming.labels import current_labels, maintain_labels
-from linkgraph.streaming.source import EVENT_SCHEMA
+from linkgraph.streaming.source import EVENT_SCHEMA, event_stream
 from linkgraph.streaming.watermark import late_deliveries, window_link_counts
 
 T0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -97,3 +97,15 @@ def test_live_window_counts_emit_closed_windows(spark, tmp_path):
     # windows are closed and emitted once; the repeated delivery counts once.
     assert rows.get(0) == 1 and rows.get(5) == 1
     assert 8 not in rows
+
+
+def test_event_table_in_several_files(spark, tmp_path):
+    events = spark.range(30).selectExpr(
+        "id event_id", "id src", "id + 1 dst", "'x' rule", "timestamp'2026-07-01' event_time",
+        "timestamp'2026-07-01' arrival_time", "0L batch_id",
+    )
+    events.repartition(3).write.parquet(f"{tmp_path}/link_events.parquet")
+    # What a first write leaves that was stopped before its end.
+    (tmp_path / "table" / "epoch=0" / "_temporary").mkdir(parents=True)
+    ingest_events(event_stream(spark, str(tmp_path)), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    assert read_ingested(spark, f"{tmp_path}/table").count() == 30
