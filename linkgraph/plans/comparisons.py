@@ -96,9 +96,8 @@ def clustering_agreement_job(spark: SparkSession, tables: str) -> DataFrame:
     nodes, pairs_ours = ours.agg(F.sum("n"), F.sum(pairs(F.col("n")))).first()
     pairs_legacy, pairs_both = (side.agg(F.sum(pairs(F.col("n")))).first()[0] for side in (theirs, cells))
     # Both orders of a pair were counted, in whole numbers.
-    nodes, pairs_ours, pairs_legacy, pairs_both = (
-        nodes or 0, (pairs_ours or 0) // 2, (pairs_legacy or 0) // 2, (pairs_both or 0) // 2
-    )
+    nodes = nodes or 0
+    pairs_ours, pairs_legacy, pairs_both = (int(n or 0) // 2 for n in (pairs_ours, pairs_legacy, pairs_both))
     row = (
         int(nodes), int(pairs_ours), int(pairs_legacy), int(pairs_both),
         pairs_both / pairs_ours if pairs_ours else None,
