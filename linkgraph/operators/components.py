@@ -38,13 +38,10 @@ from linkgraph import storage
 from linkgraph.operators.fixpoint import converge
 from linkgraph.operators.graph import adjacency, canonical_links, extract_components, vertices
 from linkgraph.operators.rounds import RoundStore
-from linkgraph.operators.skew import DEFAULT_MIN_HOT_ROWS, find_hot_keys, lookup_join
+from linkgraph.operators.skew import find_hot_keys, lookup_join
 from linkgraph.sources.edges import edge_table
 
 LINK_SCHEMA = "hi bigint, lo bigint"
-# Finished stars are pruned only from working states at least this large;
-# below it the extra job costs more than the smaller steps save.
-DEFAULT_PRUNE_MIN_ROWS = 5_000_000
 
 
 class NotConverged(RuntimeError):
@@ -124,11 +121,8 @@ def star_forest(
     max_iterations: int = 100,
     work_dir: str | None = None,
     durable_every: int = 1,
-    row_estimate: int | None = None,
     on_round: Callable[[int, int, int], None] | None = None,
-    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-    prune_every: int = 2,
-    prune_min_rows: int = DEFAULT_PRUNE_MIN_ROWS,
+    prune_every: int = 4,
 ) -> tuple[DataFrame, int, bool, str]:
     """Contract canonical links (hi, lo) into stars: each hi points at its centre.
 
@@ -138,12 +132,11 @@ def star_forest(
     without change.  ``max_iterations`` bounds the passes.  The state is
     written durably every ``durable_every`` steps (every step by default)
     and at the end, cached in between; a restart with the same ``work_dir``
-    resumes after the last written step.  ``row_estimate`` (an upper bound on the links, such
-    as the input row count) lets the first step look for hot keys without a
-    separate pass.  From the third pass on, every ``prune_every`` passes
-    and while at least ``prune_min_rows`` links remain, finished stars are
-    moved out of the working state into ``<work_dir>/settled`` so later
-    steps only touch components that can still change.  Returns (state,
+    resumes after the last written step.  The links are written once before
+    the first step, which reads them several times.  Every ``prune_every``
+    passes finished stars are moved out of the working state into
+    ``<work_dir>/settled`` so later steps only touch components that can
+    still change.  Returns (state,
     passes, converged, work_dir); the state includes the settled links.
     """
     spark = links.sparkSession
@@ -152,7 +145,10 @@ def star_forest(
     )
     progress = store.load_progress()
     if progress is None:
-        progress = {"step": 0, "rows": row_estimate or 0, "changed": 0, "converged": False}
+        start = store.save(
+            links.select("hi", "lo"), 0, F.count(F.lit(1)).alias("rows"), force_durable=True
+        )
+        progress = {"step": 0, "rows": int(start["rows"]), "changed": 0, "converged": False}
     step, rows = int(progress["step"]), int(progress["rows"])
     pass_changes, done = int(progress["changed"]), bool(progress["converged"])
     if progress.get("suffix"):
@@ -160,26 +156,23 @@ def star_forest(
     settled_dir = f"{store.work_dir}/settled"
     while not done and step < 2 * max_iterations:
         passes = step // 2
-        if (
-            step % 2 == 0 and passes >= 2 and passes % prune_every == 0
-            and rows >= prune_min_rows and not store.suffix.get(step)
-        ):
-            rows = _prune(store, step, rows, settled_dir, min_hot_rows)
+        if step % 2 == 0 and passes and passes % prune_every == 0 and not store.suffix.get(step):
+            rows = _prune(store, step, rows, settled_dir)
             store.save_progress(
                 {"step": step, "rows": rows, "changed": pass_changes, "converged": done,
                  "suffix": store.suffix.get(step, "")}
             )
             store.drop_replaced()
-        current = links.select("hi", "lo") if step == 0 else store.read(step)
+        current = store.read(step)
         wide = None
         if step % 2 == 0:
-            hot = find_hot_keys(current, "lo", rows, min_rows=min_hot_rows)
+            hot = find_hot_keys(current, "lo", rows)
             wide = Observation(f"star-wide-{uuid.uuid4().hex}")
             # No distinct here: repeats cannot change the small-star step
             # that follows, whose own output is deduplicated.
             out = _large_star(current, hot, wide)
         else:
-            hot = find_hot_keys(current, "hi", rows, min_rows=min_hot_rows)
+            hot = find_hot_keys(current, "hi", rows)
             out = _small_star(current, hot)
         obs = Observation(f"star-step-{uuid.uuid4().hex}")
         out = out.observe(obs, F.count_if("changed").alias("changed")).select("hi", "lo")
@@ -202,9 +195,7 @@ def star_forest(
         store.discard(step - 1)
         if on_round is not None:
             on_round(step, changed, rows)
-    if step == 0:
-        store.save(links.select("hi", "lo"), 0, force_durable=True)
-    elif not store.is_durable(step):
+    if not store.is_durable(step):
         final = store.read(step)
         store.save(final, step, force_durable=True)
         store.save_progress({"step": step, "rows": rows, "changed": pass_changes, "converged": done})
@@ -216,11 +207,11 @@ def star_forest(
     return state, (step + 1) // 2, done, store.work_dir
 
 
-def _prune(store: RoundStore, step: int, rows: int, settled_dir: str, min_hot_rows: int) -> int:
+def _prune(store: RoundStore, step: int, rows: int, settled_dir: str) -> int:
     """Move the finished stars of round ``step`` to ``settled_dir``; return the links left."""
     current = store.read(step)
-    hot_hi = find_hot_keys(current, "hi", rows, min_rows=min_hot_rows)
-    hot_lo = find_hot_keys(current, "lo", rows, min_rows=min_hot_rows)
+    hot_hi = find_hot_keys(current, "hi", rows)
+    hot_lo = find_hot_keys(current, "lo", rows)
     flagged = _settled_flags(current, hot_hi, hot_lo).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         flagged.where(F.col("settled")).select("hi", "lo").write.mode("overwrite").parquet(
@@ -245,7 +236,6 @@ def connected_components(
     allow_partial: bool = False,
     work_dir: str | None = None,
     durable_every: int = 1,
-    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     sort: bool = False,
 ) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
@@ -262,15 +252,14 @@ def connected_components(
     ``dst`` name the end columns; ``sort=True`` orders the labels by node.
     """
     edges = edge_table(edges, src, dst)
-    labels = _labels(edges, method, max_iterations, allow_partial, work_dir, durable_every, min_hot_rows)
+    labels = _labels(edges, method, max_iterations, allow_partial, work_dir, durable_every)
     return labels.orderBy("node") if sort else labels
 
 
-def _labels(edges, method, max_iterations, allow_partial, work_dir, durable_every, min_hot_rows):
+def _labels(edges, method, max_iterations, allow_partial, work_dir, durable_every):
     if method == "propagate":
         result = converge(
-            adjacency(edges), max_iterations=max_iterations, work_dir=work_dir,
-            min_hot_rows=min_hot_rows,
+            adjacency(edges), max_iterations=max_iterations, work_dir=work_dir
         )
         if not result.converged and not allow_partial:
             raise NotConverged(f"labels not final after {max_iterations} rounds")
@@ -279,7 +268,7 @@ def _labels(edges, method, max_iterations, allow_partial, work_dir, durable_ever
         raise ValueError(f"unknown method {method!r}")
     state, passes, done, _ = star_forest(
         canonical_links(edges), max_iterations=max_iterations, work_dir=work_dir,
-        durable_every=durable_every, row_estimate=edges.count(), min_hot_rows=min_hot_rows,
+        durable_every=durable_every,
     )
     if not done and not allow_partial:
         raise NotConverged(f"labels not final after {max_iterations} passes")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from linkgraph import storage
 from linkgraph.operators.graph import added_expr, flag_changes, propagate, removed_expr
 from linkgraph.operators.rounds import RoundStore
-from linkgraph.operators.skew import DEFAULT_MIN_HOT_ROWS, find_hot_keys
+from linkgraph.operators.skew import find_hot_keys
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -59,7 +59,6 @@ def converge(
     max_iterations: int = 100,
     work_dir: str | None = None,
     on_round: Callable[[int, int, int, bool], None] | None = None,
-    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> Convergence:
     """Repeat propagation rounds from ``state`` until a round changes nothing.
 
@@ -86,7 +85,7 @@ def converge(
     done = bool(progress["converged"])
     while not done and step < max_iterations:
         current = store.read(step)
-        hot = find_hot_keys(current, "node", rows, min_rows=min_hot_rows)
+        hot = find_hot_keys(current, "node", rows)
         flags = flag_changes(current, propagate(current, hot_keys=hot))
         obs = Observation(f"propagation-{uuid.uuid4().hex}")
         # Observed before the filter, so the counts cover every flagged pair.

@@ -1,9 +1,9 @@
 """Extending a labelling with new edges without starting over.
 
-Every labelled node is linked to its label, which turns the old components
-into stars; adding the new rows and contracting again touches only what the
-new rows connect, and the smallest id of every merged component is the
-smallest of the old labels and new ids it gathers.
+Only the new rows are contracted: each of their ends is replaced by the label
+it has already, so an old component is a single node of a small graph whose
+size is bounded by the number of new rows.  The smallest id of every merged
+component is the smallest of the old labels and new ids it gathers.
 """
 
 from __future__ import annotations
@@ -11,14 +11,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph import storage
 from linkgraph.operators.components import connected_components
+from linkgraph.operators.tagging import attach, label_of
+from linkgraph.plans.tables import write_table
 from linkgraph.sources.edges import edge_table
 
 
+def label_moves(labels: DataFrame, new_edges: DataFrame, **options) -> tuple[DataFrame, DataFrame]:
+    """What ``new_edges`` change: (moves, added).
+
+    ``moves`` has ``previous_id, component_id`` for every component that gets a
+    smaller id, ``added`` has ``node, component_id`` for every id without a
+    label so far.  ``options`` go to ``connected_components``.
+    """
+    spark = labels.sparkSession
+    rows = edge_table(new_edges)
+    ends = rows.select(F.explode(F.array("src", "dst")).alias("node")).where("node is not null").distinct()
+    known = write_table(
+        labels.join(ends, "node").select("node", "component_id"), storage.new_work_dir(spark, "known-ends")
+    )
+    for end in ("src", "dst"):
+        rows = attach(rows, end, label_of(known, "__label"), "__node")
+        rows = rows.withColumn(end, F.coalesce("__label", end)).drop("__label")
+    merged = connected_components(rows, **options)
+    merged = write_table(merged, storage.new_work_dir(spark, "merged-labels"))
+    old = known.select(F.col("component_id").alias("node")).distinct()
+    moves = merged.join(old, "node", "left_semi").where(F.col("node") != F.col("component_id"))
+    return moves.withColumnRenamed("node", "previous_id"), merged.join(old, "node", "left_anti")
+
+
 def extend_labels(labels: DataFrame, new_edges: DataFrame, **options) -> DataFrame:
     """Labels of the graph behind ``labels`` plus the rows of ``new_edges``."""
-    stars = labels.select(F.col("node").alias("src"), F.col("component_id").alias("dst"))
-    return connected_components(stars.unionByName(edge_table(new_edges)), **options)
+    moves, added = label_moves(labels, new_edges, **options)
+    moves = moves.select("previous_id", F.col("component_id").alias("__moved"))
+    moved = attach(labels.select("node", "component_id"), "component_id", moves, "previous_id")
+    return moved.select("node", F.coalesce("__moved", "component_id").alias("component_id")).unionByName(added)
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:

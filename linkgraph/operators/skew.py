@@ -17,14 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys below this many rows are never treated as hot: one task handles them easily.
-DEFAULT_MIN_HOT_ROWS = 1_000_000
 # A key is hot when it holds this many times the average rows of a shuffle partition.
 HOT_FACTOR = 4.0
 # Rows to sample when estimating key frequencies.
 SAMPLE_ROWS = 2_000_000
-# Upper bound on broadcast hot keys; further heavy keys take the shuffle join.
-MAX_HOT_KEYS = 10_000
 
 
 def heavy_keys(
@@ -33,47 +29,35 @@ def heavy_keys(
     """Keys estimated to hold at least ``threshold_rows`` of ``total_rows`` rows.
 
     Frequencies are estimated on a sample of about ``SAMPLE_ROWS`` rows (all
-    rows when there are fewer); at most ``total_rows / threshold_rows`` keys
-    qualify, and never more than ``MAX_HOT_KEYS`` are returned, heaviest
-    first.
+    rows when there are fewer); about ``total_rows / threshold_rows`` keys can
+    qualify at most.  NULL counts as a key and is returned as None.
     """
     if total_rows <= 0:
         return []
     fraction = min(1.0, SAMPLE_ROWS / total_rows)
-    sampled = df.select(key).where(F.col(key).isNotNull())
+    sampled = df.select(key)
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=seed)
     heavy = (
         sampled.groupBy(key)
         .count()
         .where(F.col("count") >= threshold_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
     )
     return [row[0] for row in heavy.collect()]
 
 
-def find_hot_keys(
-    df: DataFrame,
-    key: str,
-    total_rows: int,
-    *,
-    min_rows: int = DEFAULT_MIN_HOT_ROWS,
-) -> list:
-    """Join keys worth splitting off: above max(min_rows, 4 x rows per partition).
+def find_hot_keys(df: DataFrame, key: str, total_rows: int) -> list:
+    """Join keys worth splitting off: those with :data:`HOT_FACTOR` times the rows of a partition.
 
-    At most ``total_rows / threshold`` keys can exceed the threshold, so the
-    result has at most ``partitions / 4`` entries (and never more than
-    ``MAX_HOT_KEYS``); it is safe to broadcast.  Missing a hot key only costs
-    time: every key is joined exactly either way.
+    Only a share of the rows counts, so inputs of every size are treated
+    alike, and about ``partitions / 4`` keys can qualify at most, which is
+    safe to broadcast.  NULL can be one of them (None).  Missing a hot key
+    only costs time: every key is joined exactly either way.
     """
-    if total_rows <= 0:
-        return []
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    threshold = max(float(min_rows), HOT_FACTOR * total_rows / max(partitions, 1))
-    if total_rows < threshold:
+    if total_rows <= 0 or partitions < HOT_FACTOR:
         return []
-    return heavy_keys(df, key, total_rows, threshold)
+    return heavy_keys(df, key, total_rows, HOT_FACTOR * total_rows / partitions)
 
 
 def lookup_join(
@@ -90,6 +74,8 @@ def lookup_join(
     ``lookup_key`` is dropped from the result.  With ``hot_keys`` the rows of
     those keys are joined against a broadcast of their lookup rows and the
     remaining rows by a shuffle join; the union is the same as a plain join.
+    None among them keeps rows with a NULL key, which match nothing, out of
+    the shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
@@ -97,10 +83,12 @@ def lookup_join(
     cond = F.col(big_key) == F.col("__lookup_key")
     if not hot_keys:
         return big.join(renamed, cond, how).drop("__lookup_key")
-    keys = list(hot_keys)
-    is_hot = F.col(big_key).isin(keys)
-    hot_lookup = renamed.where(F.col("__lookup_key").isin(keys))
-    hot = big.where(is_hot).join(F.broadcast(hot_lookup), cond, how)
-    cold_lookup = renamed.where(~F.col("__lookup_key").isin(keys))
-    cold = big.where(F.coalesce(~is_hot, F.lit(True))).join(cold_lookup, cond, how)
+    keys = [key for key in hot_keys if key is not None]
+    held = F.col("__lookup_key").isin(keys) if keys else F.lit(False)
+    is_hot = F.col(big_key).isin(keys) if keys else F.lit(False)
+    is_hot = F.coalesce(is_hot, F.lit(False)) & F.col(big_key).isNotNull()
+    if None in hot_keys:
+        is_hot = is_hot | F.col(big_key).isNull()
+    hot = big.where(is_hot).join(F.broadcast(renamed.where(held)), cond, how)
+    cold = big.where(~is_hot).join(renamed.where(~held), cond, how)
     return hot.unionByName(cold).drop("__lookup_key")

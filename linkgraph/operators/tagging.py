@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.operators.skew import DEFAULT_MIN_HOT_ROWS, find_hot_keys, lookup_join
+from linkgraph.operators.skew import find_hot_keys, lookup_join
 
 
 def attach(
@@ -15,17 +15,14 @@ def attach(
     lookup_key: str,
     *,
     how: str = "left",
-    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Join ``lookup`` (one row per key) to ``rows`` on ``key``, hot keys split off.
 
     ``key`` may be an expression; it is materialised as column ``__key`` and
-    dropped again.  The row count of ``rows`` decides whether any key can be
-    hot, so small inputs take a plain join.
+    dropped again.  Rows whose key is NULL stay out of the shuffle if they are many.
     """
     keyed = rows.withColumn("__key", F.col(key) if isinstance(key, str) else key)
-    total = keyed.count() if min_hot_rows > 0 else None
-    hot = find_hot_keys(keyed, "__key", total, min_rows=min_hot_rows) if total else []
+    hot = find_hot_keys(keyed, "__key", rows.count())
     return lookup_join(keyed, "__key", lookup, lookup_key, how=how, hot_keys=hot).drop("__key")
 
 

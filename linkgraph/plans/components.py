@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph import storage
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.tagging import attach, label_of
 from linkgraph.plans.propagation import link_labels
 from linkgraph.plans.sql_parts import labels_cte
-from linkgraph.plans.tables import link_edges
+from linkgraph.plans.tables import link_edges, write_table
 from linkgraph.sources.edges import as_node_id
 
 
@@ -145,8 +146,10 @@ def component_member_chunks(labels: DataFrame, chunk_rows: int = CHUNK_ROWS) ->
 
     The (component_id, node) pairs are range-partitioned (on sampled
     bounds) into slices of about ``chunk_rows`` rows, so a chunk is one contiguous slice of one
-    component and no task ever holds a whole large component.  Rows:
-    component_id, chunk (0, 1, ... in node order), members.
+    component and no task ever holds a whole large component.  The pieces are
+    written once and numbered from a small table of the components that span
+    several slices, so the lists never move again.  Rows: component_id,
+    chunk (0, 1, ... in node order), members.
     """
     total = labels.count()
     slices = max(1, -(-total // chunk_rows))
@@ -154,10 +157,17 @@ def component_member_chunks(labels: DataFrame, chunk_rows: int = CHUNK_ROWS) ->
     pieces = ranged.groupBy(F.spark_partition_id().alias("slice"), "component_id").agg(
         F.sort_array(F.collect_list("node")).alias("members")
     )
-    # A component spans at most ``slices`` pieces, so this window stays small.
-    order = Window.partitionBy("component_id").orderBy("slice")
-    return pieces.select(
-        "component_id", (F.row_number().over(order) - 1).cast("bigint").alias("chunk"), "members"
+    pieces = write_table(pieces, storage.new_work_dir(labels.sparkSession, "member-chunks"))
+    # Only a component that crosses a border of slices is in here, so there are fewer than slices.
+    spanning = (
+        pieces.groupBy("component_id")
+        .agg(F.min("slice").alias("first"), F.max("slice").alias("last"))
+        .where("first < last")
+    )
+    # Slices follow each other without gaps inside a component.
+    chunk = F.coalesce(F.col("slice") - F.col("first"), F.lit(0)).cast("bigint")
+    return pieces.join(F.broadcast(spanning), "component_id", "left").select(
+        "component_id", chunk.alias("chunk"), "members"
     )
 
 

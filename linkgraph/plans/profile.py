@@ -220,7 +220,7 @@ def approx_heavy_endpoints_job(
 ) -> DataFrame:
     """Ids ending at least ``share`` of all rows, with their exact row counts.
 
-    Candidates come from a sample (``find_hot_keys``); only their rows are
+    Candidates come from a sample (``heavy_keys``); only their rows are
     then counted exactly, so the full edge table is scanned but never
     shuffled.
     """

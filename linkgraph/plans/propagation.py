@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph import storage
 from linkgraph.operators import graph
 from linkgraph.operators.components import NotConverged, connected_components
 from linkgraph.operators.fixpoint import converge
+from linkgraph.operators.skew import find_hot_keys
 from linkgraph.plans.sql_parts import ADJACENCY_CTE, labels_cte
 from linkgraph.plans.tables import link_edges, output_folder, write_table
 from linkgraph.sources.edges import edge_table
@@ -42,20 +44,26 @@ def min_neighbor_job(spark: SparkSession, tables: str) -> DataFrame:
     return graph.min_neighbor(graph.adjacency(link_edges(spark, tables)))
 
 
+def _first_round(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The starting state, written once, and the first round's candidates, hot nodes split off."""
+    start = write_table(graph.adjacency(link_edges(spark, tables)), storage.new_work_dir(spark, "adjacency"))
+    return start, graph.propagate(start, hot_keys=find_hot_keys(start, "node", start.count()))
+
+
 def propagate_job(spark: SparkSession, tables: str) -> DataFrame:
     """The first round's candidate bag, repeats kept."""
-    return graph.propagate(graph.adjacency(link_edges(spark, tables)))
+    return _first_round(spark, tables)[1]
 
 
 def dedup_pairs_job(spark: SparkSession, tables: str) -> DataFrame:
     """The state after one round."""
-    return graph.dedup_pairs(graph.propagate(graph.adjacency(link_edges(spark, tables))))
+    return graph.dedup_pairs(_first_round(spark, tables)[1])
 
 
 def pair_delta_job(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs added and removed by the first round."""
-    start = graph.adjacency(link_edges(spark, tables))
-    return graph.pair_delta(start, graph.dedup_pairs(graph.propagate(start)), iteration=1)
+    start, candidates = _first_round(spark, tables)
+    return graph.pair_delta(start, graph.dedup_pairs(candidates), iteration=1)
 
 
 def converge_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """A labels table kept current while link events stream in.
 
 The table starts as the labels of the edge table.  Each micro-batch
-relabels only the components its links touch: their members are linked to
-their current labels (stars), the batch's links are added, and contracting
-that small graph gives the new labels of every touched or new id.  Changed
-rows are written as ``changes/epoch=<n>``; the current table is the base
+contracts only its own links, with every end replaced by its current label,
+which tells the components that get a smaller id and the labels of new ids
+(``linkgraph.operators.incremental``).  The largest component is rewritten
+only when a smaller id joins it.  Changed rows are written as ``changes/epoch=<n>``; the current table is the base
 labels overlaid with the latest change of every node.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from linkgraph import storage
 from linkgraph.operators.components import connected_components
-from linkgraph.operators.incremental import label_changes
+from linkgraph.operators.incremental import label_moves
+from linkgraph.operators.tagging import attach
 from linkgraph.plans.tables import link_edges, write_table
 from linkgraph.streaming.source import event_stream, run_to_end
 
@@ -44,17 +45,11 @@ def current_labels(spark: SparkSession, table: str, before_epoch: int | None = N
 
 
 def relabel_touched(labels: DataFrame, batch_edges: DataFrame) -> DataFrame:
-    """New labels of every id whose component the batch's links touch."""
-    ends = (
-        batch_edges.select(F.explode(F.array("src", "dst")).alias("node"))
-        .where(F.col("node").isNotNull())
-        .distinct()
-    )
-    touched = ends.join(labels, "node", "inner").select("component_id").distinct()
-    members = labels.join(touched, "component_id", "inner").select("node", "component_id")
-    stars = members.select(F.col("node").alias("src"), F.col("component_id").alias("dst"))
-    local = connected_components(stars.unionByName(batch_edges.select("src", "dst")))
-    return label_changes(members, local)
+    """``node, component_id`` of every id whose label the batch's links change, and of new ids."""
+    moves, added = label_moves(labels, batch_edges)
+    moves = moves.withColumnRenamed("component_id", "__moved")
+    changed = attach(labels, "component_id", moves, "previous_id", how="inner")
+    return changed.select("node", F.col("__moved").alias("component_id")).unionByName(added)
 
 
 def labels_sink(table: str):

@@ -2,11 +2,12 @@
 
 import random
 
+from pyspark.sql import functions as F
 
 from linkgraph import connected_components
 from linkgraph.operators.components import star_forest
 from linkgraph.operators.graph import canonical_links
-from linkgraph.operators.skew import lookup_join
+from linkgraph.operators.skew import find_hot_keys, lookup_join
 from tests.helpers import union_find_labels
 
 
@@ -57,18 +58,24 @@ def test_partitioning_and_repeats_change_nothing(spark, edges):
 def test_hot_keys_split_gives_same_labels(edges):
     hub = [(0, i) for i in range(1, 400)] + [(i, i + 1) for i in range(400, 700)] + [(5, 450)]
     plain = sorted(connected_components(edges(hub)).collect())
-    split = sorted(connected_components(edges(hub), min_hot_rows=1).collect())
-    assert plain == split
+    propagated = sorted(connected_components(edges(hub), method="propagate").collect())
+    assert plain == propagated
     assert {r[1] for r in plain} == {0}
 
 
 def test_lookup_join_with_hot_keys_equals_plain_join(spark):
-    big = spark.createDataFrame([(k % 3, i) for i, k in enumerate(range(300))], "k long, v long")
+    big = spark.createDataFrame([(i % 4 if i % 4 < 3 else None, i) for i in range(400)], "k long, v long")
     lookup = spark.createDataFrame([(0, "a"), (1, "b")], "key long, name string")
     for how in ("inner", "left"):
-        plain = sorted(lookup_join(big, "k", lookup, "key", how=how).collect())
-        split = sorted(lookup_join(big, "k", lookup, "key", how=how, hot_keys=[0, 2]).collect())
-        assert plain == split
+        plain = sorted(lookup_join(big, "k", lookup, "key", how=how).collect(), key=repr)
+        for hot in ([0, 2], [0, None], [None]):
+            assert plain == sorted(lookup_join(big, "k", lookup, "key", how=how, hot_keys=hot).collect(), key=repr)
+
+
+def test_hot_keys_are_found_at_any_size(spark):
+    rows = spark.createDataFrame([(7 if i % 5 else i,) for i in range(50)], "k long")
+    assert find_hot_keys(rows, "k", 50) == [7]
+    assert find_hot_keys(rows.select(F.nullif("k", F.lit(7)).alias("k")), "k", 50) == [None]
 
 
 def test_ordered_path_state_never_grows(edges):
@@ -116,7 +123,7 @@ def test_pruning_finished_stars_keeps_labels(edges):
     links = canonical_links(edges(pairs))
     sizes = []
     state, passes, done, work = star_forest(
-        links, prune_every=1, prune_min_rows=0,
+        links, prune_every=1,
         on_round=lambda step, changed, rows: sizes.append(rows),
     )
     assert done
@@ -132,8 +139,8 @@ def test_pruned_run_resumes(spark, edges, tmp_path):
     pairs = random_union(9, graphs=40) + [(i, i + 1) for i in range(50_000, 50_200)]
     links = canonical_links(edges(pairs))
     work = f"file://{tmp_path}/rounds"
-    star_forest(links, max_iterations=3, work_dir=work, prune_every=1, prune_min_rows=0)
-    state, _, done, _ = star_forest(links, work_dir=work, prune_every=1, prune_min_rows=0)
+    star_forest(links, max_iterations=3, work_dir=work, prune_every=1)
+    state, _, done, _ = star_forest(links, work_dir=work, prune_every=1)
     assert done
     centre = {r[0]: r[1] for r in state.groupBy("hi").min("lo").collect()}
     expected = union_find_labels(pairs)

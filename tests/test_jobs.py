@@ -47,7 +47,10 @@ def test_member_chunks_are_bounded_and_ordered(spark):
     labels = spark.createDataFrame(
         [(n, 0 if n < 700 else 700) for n in range(1000)] + [(-5, -5)], "node long, component_id long"
     )
-    chunks = component_member_chunks(labels, chunk_rows=128).collect()
+    found = component_member_chunks(labels, chunk_rows=128)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan  # the lists stay where they are
+    chunks = found.collect()
     by_component = {}
     for row in sorted(chunks, key=lambda r: (r["component_id"], r["chunk"])):
         assert 0 < len(row["members"]) <= 2 * 128
