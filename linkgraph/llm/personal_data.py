@@ -154,7 +154,10 @@ def _disguised(kind: str, value: str, rng: random.Random) -> str:
 
 def _look_alike(kind: str, rng: random.Random) -> str:
     """Something of similar looks that is no personal data: a version, a date, a count, a serial number."""
-    number = lambda size: "".join(rng.choice("0123456789") for _ in range(size))
+
+    def number(size: int) -> str:
+        return "".join(rng.choice("0123456789") for _ in range(size))
+
     if kind == "email":
         return rng.choice(["see you at noon. Bring it", "look at this. Then", "works at scale. More"])
     if kind == "ip":
