@@ -104,7 +104,7 @@ def fingerprint(
             return F.concat(group(v).cast("string"), F.lit(":"), F.hex(F.xxhash64(hashed)))
 
         def every(chosen: Column) -> Column:
-            first = lambda v, i: (i == 0) | (group(F.get(chosen, i - 1)) < group(v))
+            first = lambda v, i: (i == 0) | (group(F.get(chosen, i - 1)) < group(v))
             return F.transform(chosen, lambda v, i: F.when(first(v, i), tuple_at(chosen, i, v)))
 
         return F.array_join(_let(smallest, every), ",")

@@ -74,7 +74,7 @@ def test_blocks_of_a_large_group_lose_no_link(docs, monkeypatch):
 def test_languages_of_held_out_and_mixed_texts(spark, docs):
     one, other = words(6, 60), ["".join(random.Random(i).choice("stuvwxyz") for _ in range(5)) for i in range(60)]
     rng = random.Random(7)
-    text = lambda pool: " ".join(rng.choice(pool) for _ in range(80))
+    text = lambda pool: " ".join(rng.choice(pool) for _ in range(80))
     known = [(i, text(one if i % 2 else other), "aa" if i % 2 else "bb") for i in range(60)] + [(90, None, "aa"), (91, "x", None)]
     labelled = spark.createDataFrame(known, "doc_id bigint, text string, lang string")
     asked = [(1, text(one)), (2, text(other)), (3, f"{text(one)} {text(other)} {text(other)}"), (4, "12 !"), (5, None)]
@@ -110,7 +110,7 @@ def test_standard_personal_data():
 
 def test_model_adds_other_forms_and_masks_them(docs):
     rng = random.Random(9)
-    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     rows = [(i, f"{words(i, 1)[0]} phone +1 ({number(3)}) 555-{number(4)} or user{i}@mail.example soon") for i in range(400)]
     model = personal_data.train(docs(rows))
     asked = docs([(1, "phone (212) 555-0147 on 2024-05-06"), (2, "mail me@mail.example"), (3, None), (4, "plain words")])
