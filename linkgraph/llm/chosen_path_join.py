@@ -1,11 +1,13 @@
 """Similarity join of texts on five-word shingles, by chosen paths.
 
 Every text is a set of shingles.  Sets are split again and again on shared
-tokens that are sampled by min-hash: a node of the tree picks one coordinate
-of the sets' sketches, sometimes two, and sends every set to the child named
-by its token there.  Similar sets keep meeting with a steady chance, others
-part quickly.  Small buckets are compared in full, large ones are split
-further, and the whole is repeated until the target recall is reached.
+tokens that are sampled by min-hash: a node of the tree sends every set to the
+child named by its token at one coordinate of the sets' sketches, some nodes
+also to one named by a second coordinate.  Similar sets keep meeting with a
+steady chance, others part quickly.  Small buckets are compared in full, large
+ones are split further, and the whole is repeated until the target recall is
+reached.  More splits need more repetitions, so sets that come into a large
+bucket are sent through further runs.
 
 Texts with equal sets are one class and are joined once.  Buckets that cannot
 be split because their sets are nearly equal are compared in pairs of blocks,
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -31,8 +34,6 @@ from linkgraph.plans.tables import write_table
 
 SIMILARITY = 0.8
 RECALL = 0.9999
-#: Min-hash coordinates of a sketch.
-SKETCH = 64
 #: Splits before buckets are first counted, from one count to the next, and after
 #: which a bucket is compared as it is.
 FIRST_DEPTH = 3
@@ -41,17 +42,27 @@ LAST_DEPTH = 7
 #: Sets that are compared in full at a time.
 BLOCK_SETS = 500
 
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 32, SKETCH, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = np.random.default_rng(12).integers(0, 1 << 32, SKETCH, dtype=np.uint32)
+#: Low bits of a node that hold its run.
+_RUN = np.uint64(255)
 
 
 def runs_needed(similarity: float, recall: float, depth: int) -> int:
-    """Repetitions after which a pair of that similarity has met with chance ``recall``."""
-    second, meet = 1 / similarity - 1, 1.0
+    """Repetitions after which a pair of that similarity has met with chance ``recall``.
+
+    All nodes of a run at one depth use the same two coordinates, so the chance
+    follows from how many nodes the pair shares at each depth.
+    """
+    second, shared = 1 / similarity - 1, np.array([0.0, 1.0])
     for _ in range(depth):
-        child = similarity * meet
-        meet = 1 - (1 - second) * (1 - child) - second * (1 - child) ** 2
-    return math.ceil(math.log(1 - recall) / math.log(1 - meet))
+        following = np.zeros(2 * len(shared) - 1)
+        for nodes, chance in enumerate(shared):
+            again = [math.comb(nodes, k) * second**k * (1 - second) ** (nodes - k) for k in range(nodes + 1)]
+            following[0] += chance * (1 - similarity) ** 2
+            following[nodes] += chance * similarity * (1 - similarity)
+            following[: nodes + 1] += chance * (1 - similarity) * similarity * np.array(again)
+            following[nodes : 2 * nodes + 1] += chance * similarity**2 * np.array(again)
+        shared = following
+    return math.ceil(math.log(1 - recall) / math.log(shared[0]))
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
@@ -59,41 +70,56 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     return list(map(np.unique, shingle_hashes(texts)))
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Smallest hash value of a non-empty set under each of :data:`SKETCH` functions."""
-    best = np.full(SKETCH, 0xFFFFFFFF, dtype=np.uint32)
-    for start in range(0, len(shingles), 4096):
-        best = np.minimum(best, (shingles[start : start + 4096, None] * _FACTORS + _SHIFTS).min(axis=0))
-    return best
+@cache
+def _functions(runs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of two hash functions for every depth of every run."""
+    factors, shifts = np.random.default_rng(11).integers(0, 1 << 32, (2, runs * LAST_DEPTH * 2), dtype=np.uint32)
+    return factors | np.uint32(1), shifts
+
+
+def sketch(shingles: np.ndarray, runs: int) -> np.ndarray:
+    """Smallest hash value of a non-empty set under each function of the runs, cut to 16 bits."""
+    factors, shifts = _functions(runs)
+    best = np.full(len(factors), 0xFFFFFFFF, dtype=np.uint32)
+    for start in range(0, len(shingles), 256):
+        best = np.minimum(best, (shingles[start : start + 256, None] * factors + shifts).min(axis=0))
+    # The upper bits of a smallest value are mostly 0.
+    return best.astype(np.uint16)
 
 
 def _set_id(shingles: np.ndarray) -> bytes | None:
     return blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
-def _split(nodes: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Children of each set's node: (row numbers, nodes).  About 1 / similarity for each row."""
-    draw, rows = mixed(nodes), np.arange(len(nodes))
-    first = (draw % np.uint64(SKETCH)).astype(np.int64)
-    again = (draw >> np.uint64(40)) < np.uint64(int((1 / similarity - 1) * 2**24))
-    # The second coordinate differs from the first.
-    second = (first + 1 + ((draw >> np.uint64(8)) % np.uint64(SKETCH - 1)).astype(np.int64)) % SKETCH
-    rows, chosen = np.concatenate([rows, rows[again]]), np.concatenate([first, second[again]])
-    token = sketches[rows, chosen].astype(np.uint64) << np.uint64(8) | chosen.astype(np.uint64)
-    return rows, mixed(nodes[rows] + mixed(token))
+def _split(nodes: np.ndarray, sketches: np.ndarray, owner: np.ndarray, depth: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Children of nodes at ``depth`` that the sets ``owner`` are in: (sets, nodes).  About 1 / similarity for each."""
+    run = nodes & _RUN
+    again = (mixed(nodes) >> np.uint64(40)) < np.uint64(int((1 / similarity - 1) * 2**24))
+    rows = np.concatenate([np.arange(len(nodes)), np.flatnonzero(again)])
+    second = np.arange(len(rows)) >= len(nodes)
+    chosen = (run[rows].astype(np.int64) * LAST_DEPTH + depth) * 2 + second
+    token = sketches[owner[rows], chosen].astype(np.uint64) << np.uint64(1) | second.astype(np.uint64)
+    return owner[rows], mixed(nodes[rows] + mixed(token + np.uint64(1))) & ~_RUN | run[rows]
+
+
+def descend(nodes: np.ndarray, sketches: np.ndarray, owner: np.ndarray, depths: range, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sets and nodes that follow after splits at all of ``depths``."""
+    for depth in depths:
+        owner, nodes = _split(nodes, sketches, owner, depth, similarity)
+    return owner, nodes
 
 
 def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, SKETCH)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(len(column), -1)
 
 
-def _shingle_classes(docs: DataFrame) -> DataFrame:
+def _shingle_classes(docs: DataFrame, runs: int) -> DataFrame:
     """``doc_id``, a digest of the set of shingles and its sketch; null for texts without words."""
 
     def prepare():
         def work(texts: list[str]) -> list[pa.Array]:
             sets = shingle_sets(texts)
-            sketches = [sketch(own).tobytes() if len(own) else None for own in sets]
+            sketches = [sketch(own, runs).tobytes() if len(own) else None for own in sets]
             return [pa.array(map(_set_id, sets), pa.binary()), pa.array(sketches, pa.binary())]
 
         return work
@@ -101,35 +127,29 @@ def _shingle_classes(docs: DataFrame) -> DataFrame:
     return map_texts(docs, "set_id binary, sketch binary", prepare)
 
 
-def _first_nodes(classes: DataFrame, similarity: float, runs: int) -> DataFrame:
-    """The nodes that each class reaches at :data:`FIRST_DEPTH`, over all runs."""
+def _first_nodes(classes: DataFrame, similarity: float, runs: range, depth: int) -> DataFrame:
+    """The nodes that each class reaches at ``depth`` in the given runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                sketches = _sketches(batch.column(1))
-                owner = np.repeat(np.arange(batch.num_rows), runs)
-                nodes = mixed(np.tile(np.arange(1, runs + 1, dtype=np.uint64), batch.num_rows))
-                for _ in range(FIRST_DEPTH):
-                    rows, nodes = _split(nodes, sketches[owner], similarity)
-                    owner = owner[rows]
+                roots = np.tile(np.array(runs, dtype=np.uint64), batch.num_rows)
+                owner = np.repeat(np.arange(batch.num_rows), len(runs))
+                owner, nodes = descend(roots, _sketches(batch.column(1)), owner, range(depth), similarity)
                 found = [batch.column(0).take(pa.array(owner)), pa.array(nodes.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(found, ["set_id", "node"])
 
     return classes.select("set_id", "sketch").mapInArrow(run, "set_id binary, node bigint")
 
 
-def _next_nodes(nodes: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """The nodes that follow the given ones after :data:`MORE_DEPTH` splits."""
+def _next_nodes(nodes: DataFrame, classes: DataFrame, similarity: float, depth: int) -> DataFrame:
+    """The nodes that follow the given ones at ``depth`` after :data:`MORE_DEPTH` splits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                sketches, owner = _sketches(batch.column(2)), np.arange(batch.num_rows)
-                reached = batch.column(1).to_numpy().view(np.uint64)
-                for _ in range(MORE_DEPTH):
-                    rows, reached = _split(reached, sketches[owner], similarity)
-                    owner = owner[rows]
+                above, depths = batch.column(1).to_numpy().view(np.uint64), range(depth, depth + MORE_DEPTH)
+                owner, reached = descend(above, _sketches(batch.column(2)), np.arange(batch.num_rows), depths, similarity)
                 found = [batch.column(0).take(pa.array(owner)), pa.array(reached.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(found, ["set_id", "node"])
 
@@ -137,10 +157,22 @@ def _next_nodes(nodes: DataFrame, classes: DataFrame, similarity: float) -> Data
     return with_sketch.mapInArrow(run, "set_id binary, node bigint")
 
 
+def _runs(similarity: float, recall: float) -> tuple[int, int]:
+    """Runs for all sets, and for those that come into a large bucket.
+
+    A pair can be missed in either way, so each has half of the allowed misses.
+    """
+    first, last = (runs_needed(similarity, (1 + recall) / 2, depth) for depth in (FIRST_DEPTH, LAST_DEPTH))
+    if last > _RUN:
+        raise ValueError(f"similarity {similarity} and recall {recall} need {last} runs, more than {_RUN}")
+    return first, last
+
+
 def _buckets(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Buckets to compare in full: ``set_id, node, sets``, each set of members once."""
     spark = classes.sparkSession
-    nodes = _first_nodes(classes, similarity, runs_needed(similarity, recall, FIRST_DEPTH))
+    first_runs, all_runs = _runs(similarity, recall)
+    nodes = _first_nodes(classes, similarity, range(first_runs), FIRST_DEPTH)
     done = None
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1, MORE_DEPTH):
         sizes = nodes.groupBy("node").agg(
@@ -153,7 +185,11 @@ def _buckets(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
         rest = shared.where(large).select("set_id", "node")
         if rest.isEmpty():
             break
-        nodes = _next_nodes(rest, classes, similarity)
+        nodes = _next_nodes(rest, classes, similarity, depth)
+        if depth == FIRST_DEPTH:
+            crowded = classes.join(rest.select("set_id").distinct(), "set_id", "left_semi")
+            further = range(first_runs, all_runs)
+            nodes = nodes.unionByName(_first_nodes(crowded, similarity, further, FIRST_DEPTH + MORE_DEPTH))
     # The runs mostly find the same groups again; one bucket of each is enough.
     same = ["sets", "members0", "members1"]
     once = done.groupBy(*same).agg(F.min("node").alias("node"))
@@ -244,7 +280,7 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows = write_table(_shingle_classes(docs), storage.new_work_dir(spark, "sketches"))
+    rows = write_table(_shingle_classes(docs, _runs(similarity, recall)[1]), storage.new_work_dir(spark, "sketches"))
     classes = write_table(
         rows.where("doc_id is not null and set_id is not null")
         .groupBy("set_id")

@@ -71,6 +71,16 @@ def test_blocks_of_a_large_group_lose_no_link(docs, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 39)}
 
 
+def test_pairs_just_similar_are_found_after_the_last_split(docs, monkeypatch):
+    monkeypatch.setattr(chosen_path_join, "BLOCK_SETS", 1)
+    rows = []
+    for i in range(1500):
+        text = words(1000 + i, 104)  # 80 of 100 shingles are shared
+        rows += [(2 * i, " ".join(text[:94])), (2 * i + 1, " ".join(text[10:]))]
+    got = chosen_path_join.similar_texts(docs(rows)).where("n_links = 1").count()
+    assert got >= len(rows) - 2
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, docs):
     one, other = words(6, 60), ["".join(random.Random(i).choice("stuvwxyz") for _ in range(5)) for i in range(60)]
     rng = random.Random(7)
