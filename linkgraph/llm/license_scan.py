@@ -4,7 +4,9 @@ A notice is a set of five-word shingles.  Every text is covered by windows that
 overlap by half, in sizes that double, so each notice lies whole in a window of
 about its own size.  Min-hash bands of the windows retrieve the notices that
 they may hold, and the share of the notice's shingles that really stand there
-decides.  At least a quarter of such a window is the notice, so with
+decides.  Versions and variants of a license differ in few words, so the words
+that tell a notice from similar ones of other licenses must stand there too.
+At least a quarter of such a window is the notice, so with
 :data:`BANDS` bands of one row each the chance to miss a whole notice is one in
 ten thousand at worst.
 """
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.llm.license_notices import all_notices
 from linkgraph.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from linkgraph.llm.texts import text_chunks
 
@@ -26,42 +29,8 @@ BANDS = 32
 #: Share of a notice's shingles that must stand in the text.
 CONTAINMENT = 0.8
 
-#: Notices that projects put into their files, by license.
-NOTICES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions:",
-    ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
-    ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "LGPL-3.0": ("licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("licensed under the GNU Affero General Public License, version 3.",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related rights to this work.",),
-    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-}
+#: A notice of another license is a rival if it holds this share of a notice's shingles.
+RIVAL = 0.5
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(0, 1 << 32, BANDS, dtype=np.uint32) | np.uint32(1)
@@ -80,6 +49,7 @@ class Scanner:
         self.sets = list(map(np.unique, shingle_hashes([text for texts in notices.values() for text in texts])))
         if any(len(own) == 0 for own in self.sets):
             raise ValueError("a notice needs words")
+        self.telling: dict[int, list[np.ndarray]] = {}
         # For each level that has notices: by band, the notices with a smallest value,
         # and a filter on the upper half of that value.
         self.levels: dict[int, tuple[list[dict[int, list[int]]], np.ndarray]] = {}
@@ -90,6 +60,14 @@ class Scanner:
                 by_value[band][value].append(number)
                 known[band, value >> 16] = True
 
+    def _told_apart(self, notice: int, held: np.ndarray) -> bool:
+        """True if most shingles that a notice has and a rival lacks are held, for every rival."""
+        if notice not in self.telling:
+            own, name = self.sets[notice], self.names[notice]
+            others = (own[~np.isin(own, other)] for other, known in zip(self.sets, self.names, strict=True) if known != name)
+            self.telling[notice] = [lacking for lacking in others if 0 < len(lacking) <= (1 - RIVAL) * len(own)]
+        return all(2 * np.isin(lacking, held).sum() > len(lacking) for lacking in self.telling[notice])
+
     def _candidates(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
         """(first shingle, end, notice) of windows that share a band with a notice."""
         found, largest = set(), np.uint32(2**32 - 1)
@@ -110,7 +88,7 @@ class Scanner:
     def scan(self, texts: list[str], containment: float = CONTAINMENT) -> list[tuple[int, str, float, int, int]]:
         """(text, license, share of the notice, first word, end) for each license of a text, at its best place.
 
-        Of licenses whose notices overlap, only the one with the larger share is found.
+        Of licenses whose notices overlap, only the one with more matching words is found.
         """
         own = shingle_hashes(texts)
         ends = np.cumsum([len(shingles) for shingles in own], dtype=np.int64)
@@ -121,18 +99,19 @@ class Scanner:
                 begin = int(ends[text]) - len(own[text])
                 first, last = max(start, begin), min(end, int(ends[text]))
                 held = first + np.flatnonzero(np.isin(every[first:last], self.sets[notice]))
-                share = len(np.unique(every[held])) / len(self.sets[notice])
-                if share >= containment:
+                matching = np.unique(every[held])
+                share = len(matching) / len(self.sets[notice])
+                if share >= containment and self._told_apart(notice, matching):
                     words = int(held[0]) - begin, int(held[-1]) - begin + SHINGLE_WORDS
-                    places[text].add((-share, words[0] - words[1], self.names[notice], *words))
+                    places[text].add((-len(matching), -share, self.names[notice], *words))
         return [(text, *found) for text in sorted(places) for found in self._best(places[text])]
 
     @staticmethod
-    def _best(places: set[tuple[float, int, str, int, int]]) -> list[tuple[str, float, int, int]]:
-        """The surest place of each license, longer notices first, without overlaps between licenses."""
+    def _best(places: set[tuple[int, float, str, int, int]]) -> list[tuple[str, float, int, int]]:
+        """The place of each license with most matching words, without overlaps between licenses."""
         taken: dict[int, str] = {}
         best: dict[str, tuple[float, int, int]] = {}
-        for share, _, name, first, end in sorted(places):
+        for _, share, name, first, end in sorted(places):
             if all(taken.get(word, name) == name for word in range(first, end)):
                 taken.update(dict.fromkeys(range(first, end), name))
                 best.setdefault(name, (-share, first, end))
@@ -145,12 +124,13 @@ def find_licenses(
     """License notices in whole texts: ``doc_id, license, containment, first_word, end_word``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``notices`` lists the wordings of
-    each license, :data:`NOTICES` by default.  One row per input row and
+    each license, all known ones by default.  One row per input row and
     license found, at the place that holds most of a wording; words are counted
-    from 0.  Where notices of two licenses overlap, the fuller match counts.  Case, signs and line breaks make no difference.  Null texts, empty
-    texts and texts without notices give no rows.
+    from 0.  Where notices of two licenses overlap, the longer match counts.
+    Case, signs and line breaks make no difference.  Null texts, empty texts and
+    texts without notices give no rows.
     """
-    notices = NOTICES if notices is None else notices
+    notices = all_notices() if notices is None else notices
     schema = "doc_id bigint, license string, containment double, first_word bigint, end_word bigint"
     kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
 

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from linkgraph.llm import chosen_path_join, language_mixture, license_scan, personal_data
+from linkgraph.llm import chosen_path_join, language_mixture, license_notices, license_scan, personal_data
 from linkgraph.llm.order_minhash import edit_fingerprints, fingerprint, likeness
 from linkgraph.llm.shingles import shingle_hashes
 from tests.llm.conftest import ODD_TEXTS
@@ -95,7 +95,7 @@ def test_languages_of_held_out_and_mixed_texts(spark, docs):
 
 
 def test_notices_are_found_whole_and_told_apart(docs):
-    long_notice = license_scan.NOTICES["MIT"][2].replace(" ", "\n")
+    long_notice = license_notices.NOTICES["MIT"][2].replace(" ", "\n")
     around = " ".join(words(8, 300))
     rows = [
         (1, f"{around} {long_notice} {around}"),
@@ -109,6 +109,23 @@ def test_notices_are_found_whole_and_told_apart(docs):
     assert sorted(got) == [(1, "MIT", 1.0), (2, "GPL-3.0", 1.0), (4, "CC-BY-NC-4.0", 1.0)]
 
 
+def test_versions_and_whole_license_texts_are_told_apart():
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = [
+        (header.format("program", "General Public License", "2"), "GPL-2.0"),
+        (header.format("program", "General Public License", "3"), "GPL-3.0"),
+        (header.format("library", "Lesser General Public License", "2.1"), "LGPL-2.1"),
+        (header.format("program", "Lesser General Public License", "3"), "LGPL-3.0"),
+        (header.format("program", "Affero General Public License", "3"), "AGPL-3.0"),
+        ("licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ]
+    known = license_notices.all_notices()
+    cases += [(texts[-1], name) for name, texts in known.items()]
+    around = " ".join(words(10, 40))
+    found = license_scan.Scanner(known).scan([f"{around} {text} {around}" for text, _ in cases])
+    assert [(text, name) for text, name, *_ in found] == [(i, name) for i, (_, name) in enumerate(cases)]
+
+
 # All personal data below is made up for the tests.
 def test_standard_personal_data():
     text = "a@b.co, 10.0.0.255; 10.0.0.256; 4111 1111 1111 1112; +1 (555) 010-9999; +12 34"
