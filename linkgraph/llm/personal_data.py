@@ -49,6 +49,7 @@ _AT = r" ?(?:@|[\[({] ?at ?[\])}]| at ) ?"
 _DOT = r" ?(?:\.|[\[({] ?dot ?[\])}]| dot ) ?"
 _LOOSE_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{2,63}}){{1,4}}(?![\w])", re.I)
 _SPELLED = re.compile(r"[\[({] ?(?:at|dot) ?[\])}]| dot |@ | @", re.I)
+_DATE = re.compile(r"(?:1[89]|20)[0-9]{2}([-./ ])(?:0?[1-9]|1[0-2])\1[0-3]?[0-9]|[0-3]?[0-9]([-./ ])[0-3]?[0-9]\2(?:1[89]|20)[0-9]{2}")
 
 #: Words near a value that speak for its kind.
 CUES = {
@@ -171,19 +172,54 @@ def _look_alike(kind: str, rng: random.Random) -> str:
     )
 
 
-def examples(text: str) -> Iterator[tuple[list[float], int]]:
-    """(features, label) made from the standard values of a text, each in its own surroundings.
+def _invented(kind: str, rng: random.Random) -> str:
+    """A made-up value in standard form."""
+
+    def number(size: int) -> str:
+        return "".join(rng.choice("0123456789") for _ in range(size))
+
+    if kind == "email":
+        first, last, host = ("".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(rng.randrange(3, 9))) for _ in range(3))
+        return f"{first}{rng.choice(['.', '_', ''])}{last}@{host}.{rng.choice(['com', 'org', 'net', 'de', 'co.uk'])}"
+    if kind == "ip":
+        return ".".join(str(rng.randrange(256)) for _ in range(4))
+    if kind == "card":
+        start = rng.choice("3456") + number(14)
+        return next(start + last for last in "0123456789" if luhn(start + last))
+    return f"+{rng.randrange(1, 99)} {rng.randrange(200, 999)} {rng.randrange(200, 999)} {number(4)}"
+
+
+def _surely_none(kind: str, value: str) -> bool:
+    """True if a proposal cannot be personal data: a wrong check digit, a date, the end of a sentence."""
+    if kind == "email":
+        return bool(re.search(r"\. [A-Z]", value))
+    if kind == "ip":
+        return any(int(part) > 255 for part in re.findall(r"[0-9]+", value))
+    if kind == "card":
+        return not luhn(re.sub(r"[^0-9]", "", value))
+    return bool(_DATE.fullmatch(value))
 
-    Every value is written in another form and put next to another number
-    (label 1), and replaced by something of similar looks (label 0).  Proposals
-    that miss the value's exact place, and those apart from standard values,
-    count as 0.
+
+def examples(text: str) -> Iterator[tuple[list[float], int]]:
+    """(features, label) made from the standard values of a text and from an invented one of each kind.
+
+    Standard values stay in their own surroundings, invented ones stand between
+    two words of the text.  Every value is written in another form and put next
+    to another number (label 1), and replaced by something of similar looks
+    (label 0).  Proposals that miss the value's exact place count as 0.  Of the
+    text's other proposals only those that are surely no personal data are
+    used, as 0; the rest may be just what the model is to find.
     """
     rng = random.Random(zlib.crc32(text.encode()))
     standard = standard_spans(text)
-    for kind, start, end in standard[:EXAMPLES_PER_TEXT]:
-        value, number = text[start:end], "".join(rng.choice("0123456789") for _ in range(rng.choice([2, 4, 16])))
-        before, after = text[max(0, start - 60) : start], text[end : end + 60]
+    values = [(kind, text[start:end], text[max(0, start - 60) : start], text[end : end + 60]) for kind, start, end in standard[:EXAMPLES_PER_TEXT]]
+    for kind in KINDS:
+        gap = text.find(" ", rng.randrange(len(text) + 1))
+        gap = len(text) if gap < 0 else gap
+        cue = rng.choice(["", f" {kind}", f" {kind}:"])
+        values.append((kind, _invented(kind, rng), f"{text[max(0, gap - 60) : gap]}{cue} ", text[gap : gap + 60]))
+    for kind, value, before, after in values:
+        number = "".join(rng.choice("0123456789") for _ in range(rng.choice([2, 4, 16])))
         for left, middle, right, label in (
             (before, _disguised(kind, value, rng), after, 1),
             (before, value, f" {number}{after}", 1),
@@ -194,7 +230,8 @@ def examples(text: str) -> Iterator[tuple[list[float], int]]:
             for span in proposals(changed):
                 if span[1] < place[2] and span[2] > place[1]:
                     yield features(changed, span), int(label and span == place)
-    others = [s for s in proposals(text) if not any(s[1] < end and s[2] > start for _, start, end in standard)]
+    taken = _Taken(standard)
+    others = [s for s in proposals(text) if taken.is_free(s) and _surely_none(s[0], text[s[1] : s[2]])]
     yield from ((features(text, span), 0) for span in others[:EXAMPLES_PER_TEXT])
 
 
@@ -240,13 +277,27 @@ class _Taken:
         return not any(start < span[2] and end > span[1] for start, end in near)
 
 
-def train(docs: DataFrame) -> SpanModel:
-    """Fit the trees on examples from about :data:`SAMPLE_TEXTS` texts, picked by a hash of their id.
+def fitted(rows: np.ndarray, labels: np.ndarray) -> SpanModel:
+    """The trees and thresholds for examples.
 
     A fifth of the examples is held back.  The threshold of a kind is the
     lowest at which :data:`PRECISION` of its accepted held-back examples are
-    right; a kind that never gets there, or has no examples, is left out.
+    right; a kind that never gets there is left out.
     """
+    held_back = np.random.default_rng(1).random(len(rows)) < 0.2
+    trees = fit(rows[~held_back], labels[~held_back])
+    chances, thresholds = trees.probability(rows[held_back]), {}
+    for number, kind in enumerate(KINDS):
+        own = rows[held_back][:, 0] == number
+        order = np.argsort(-chances[own], kind="stable")
+        right = np.cumsum(labels[held_back][own][order]) / np.arange(1, own.sum() + 1)
+        if len(good := np.flatnonzero(right >= PRECISION)):
+            thresholds[kind] = max(0.5, float(chances[own][order][good[-1]]))
+    return SpanModel(trees, thresholds)
+
+
+def train(docs: DataFrame) -> SpanModel:
+    """Fit the trees on examples from about :data:`SAMPLE_TEXTS` texts, picked by a hash of their id."""
     total = docs.count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) / (1 << 20)
     sample = docs.where(F.col("text").isNotNull() & (draw < SAMPLE_TEXTS / max(total, 1))).select("text")
@@ -262,17 +313,7 @@ def train(docs: DataFrame) -> SpanModel:
     labels = found["y"].to_numpy().astype(float)
     if len(set(labels.tolist())) < 2:
         return SpanModel(None, {})
-    rows = np.array(found["x"].to_pylist())
-    held_back = np.random.default_rng(1).random(len(rows)) < 0.2
-    trees = fit(rows[~held_back], labels[~held_back])
-    chances, thresholds = trees.probability(rows[held_back]), {}
-    for number, kind in enumerate(KINDS):
-        own = rows[held_back][:, 0] == number
-        order = np.argsort(-chances[own], kind="stable")
-        right = np.cumsum(labels[held_back][own][order]) / np.arange(1, own.sum() + 1)
-        if len(good := np.flatnonzero(right >= PRECISION)):
-            thresholds[kind] = max(0.5, float(chances[own][order][good[-1]]))
-    return SpanModel(trees, thresholds)
+    return fitted(np.array(found["x"].to_pylist()), labels)
 
 
 def _joined(spans: list[Span]) -> str:

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from linkgraph.llm import chosen_path_join, language_mixture, license_notices, license_scan, personal_data
@@ -144,3 +145,14 @@ def test_model_adds_other_forms_and_masks_them(docs):
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(asked, model).collect()}
     assert masked == {1: "phone <PHONE> on 2024-05-06", 2: "mail <EMAIL>", 3: None, 4: "plain words"}
     assert personal_data.find_personal_data(docs([])).count() == 0
+
+
+def test_forms_that_a_corpus_never_writes_in_standard_are_found():
+    rng = random.Random(12)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    texts = [f"{' '.join(words(i, 9))} phone ({number(3)}) 555-{number(4)} {' '.join(words(-i, 9))}" for i in range(400)]
+    found = [example for text in texts for example in personal_data.examples(text)]
+    model = personal_data.fitted(np.array([x for x, _ in found], dtype=float), np.array([y for _, y in found], dtype=float))
+    missed = [text for text in texts if [s[0] for s in model.added(text, [])] != ["phone"]]
+    assert len(missed) <= 4
+    assert model.added("released on 2024-05-06", []) == []
