@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import byte_bpe, chosen_path_join, language_mixture, license_scan, order_minhash, packing, personal_data, projection_search, token_counts
+from linkgraph.llm import byte_bpe, chosen_path_join, language_mixture, license_scan, order_minhash, packing, personal_data, projection_search, token_counts, toxicity
 from linkgraph.llm.vocabulary import vocabulary_file
 from linkgraph.plans.tables import read_table
 
@@ -77,3 +77,11 @@ def similar_texts_job(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_job(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document."""
     return license_scan.find_licenses(read_table(spark, folder, "documents"))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels; ``held_out`` marks the rest."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = toxicity.score_toxicity(docs, toxicity.learn(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
