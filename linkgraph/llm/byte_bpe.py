@@ -26,9 +26,9 @@ NO_MERGE = np.iinfo(np.int32).max
 #: Widths of the matrices; pieces of more bytes are merged one by one.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
 #: Cells of a matrix at most.
-MAX_CELLS = 1 << 21
-#: Token ids of distinct pieces that a task remembers at most.
-MAX_REMEMBERED = 1 << 22
+MAX_CELLS = 1 << 19
+#: Distinct pieces that a task remembers, about; a piece takes some 200 bytes.
+MAX_REMEMBERED = 150_000
 
 
 class PairRanks:
@@ -173,7 +173,7 @@ class Encoder:
 
     def _look_up(self, pieces: list[list[str]]) -> np.ndarray:
         """Places of pieces in ``ids`` and ``counts``, encoding those not seen before."""
-        if len(self.ids) > MAX_REMEMBERED:
+        if len(self.number) > MAX_REMEMBERED:
             self._forget()
         before = len(self.number)
         total = sum(map(len, pieces))
@@ -205,6 +205,15 @@ def _encoder(content: bytes) -> Encoder:
     return Encoder(parse_ranks(content))
 
 
+@lru_cache(maxsize=2)
+def _tokens(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(content).items()}
+
+
+def _decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Encode whole texts: ``doc_id, token_ids``, one row per input row.
 
@@ -221,19 +230,35 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     return map_texts(docs, "token_ids binary", prepare)
 
 
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Encode whole texts and decode the ids again: ``doc_id, token_ids, decoded``, as the two steps give them.
+
+    One pass over the texts, so that neither ids nor bytes wait between two
+    Python stages.  An empty table gives no rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def prepare():
+        encoder, tokens = _encoder(shared.value), _tokens(shared.value)
+
+        def work(texts: list[str]) -> list[pa.Array]:
+            found = [ids.tobytes() for ids in encoder.encode(texts)]
+            return [pa.array(found, pa.binary()), pa.array([_decoded(ids, tokens) for ids in found], pa.binary())]
+
+        return work
+
+    return map_texts(docs, "token_ids binary, decoded binary", prepare)
+
+
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``decoded`` (binary), the bytes that ``token_ids`` stand for; null ids decode to null."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     schema = StructType([*encoded.schema.fields, StructField("decoded", BinaryType())])
 
     def run(batches):
-        tokens = {rank: token for token, rank in parse_ranks(shared.value).items()}
-        token = tokens.__getitem__
+        tokens = _tokens(shared.value)
         for batch in batches:
-            found = [
-                None if ids is None else b"".join(map(token, np.frombuffer(ids, dtype="<u4").tolist()))
-                for ids in batch.column("token_ids").to_pylist()
-            ]
+            found = [None if ids is None else _decoded(ids, tokens) for ids in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], schema.names)
 
     return encoded.mapInArrow(run, schema)

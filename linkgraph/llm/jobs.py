@@ -18,9 +18,8 @@ TOKEN_LIMIT = 512
 
 def round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    ranks = vocabulary_file(RANK_FILE)
-    encoded = byte_bpe.encode_texts(read_table(spark, folder, "documents"), ranks)
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    found = byte_bpe.round_trip(read_table(spark, folder, "documents"), vocabulary_file(RANK_FILE))
+    return found.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
