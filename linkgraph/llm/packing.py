@@ -12,16 +12,19 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph import storage
+from linkgraph.llm.byte_bpe import Encoder
 from linkgraph.llm.texts import text_chunks
-from linkgraph.llm.vocabulary import fast_encoding
+from linkgraph.llm.vocabulary import fast_encoding, json_ranks
 from linkgraph.plans.tables import write_table
 
 #: Tokens in a sequence, and sequences that are open at a time.
@@ -33,6 +36,29 @@ TASKS_TOGETHER = 64
 PLACED = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
 
 
+#: Runs of white space that the library's pattern is kept away from: it runs out of stack at about a million.
+_LONG_BLANK = regex.compile(r"\s{100000,}")
+
+
+@lru_cache(maxsize=2)
+def _merger(vocabulary: bytes) -> Encoder:
+    return Encoder(json_ranks(vocabulary)[0])
+
+
+def encode(text: str, vocabulary: bytes) -> np.ndarray:
+    """Token ids of a whole text as the tokenizer library gives them."""
+    library, parts, start = fast_encoding(vocabulary), [], 0
+    for run in _LONG_BLANK.finditer(text) if len(text) > 100_000 else ():
+        # The last blank before a word goes with the word, the others are one piece.
+        ends = run.end() == len(text) or text.startswith(tuple(library.special_tokens_set), run.end())
+        end = run.end() if ends else run.end() - 1
+        parts += [library.encode_to_numpy(text[start : run.start()], allowed_special="all")]
+        parts += [_merger(vocabulary).encode_pieces([text[run.start() : end].encode()])[0]]
+        start = end
+    last = library.encode_to_numpy(text[start:], allowed_special="all")
+    return np.concatenate([*parts, last]) if parts else last
+
+
 class OpenSequences:
     """Bounded-space best fit for items no longer than a sequence."""
 
@@ -84,7 +110,6 @@ def _pack_texts(docs: DataFrame, vocabulary: bytes, end_id: int, capacity: int,
     schema = f"{PLACED}, still_open boolean"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = fast_encoding(shared.value).encode_to_numpy
         sequences, base = OpenSequences(capacity, most), TaskContext.get().partitionId() << 32
         names = [field.split()[0] for field in schema.split(", ")]
         waiting: dict[int, list[tuple]] = defaultdict(list)  # rows of the open sequences
@@ -92,7 +117,7 @@ def _pack_texts(docs: DataFrame, vocabulary: bytes, end_id: int, capacity: int,
             for part in text_chunks(batch, "text"):
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.append(encode(text, allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encode(text, shared.value), end_id).astype("<u4")
                     for number, start, own in _pieces(ids, capacity):
                         sequence, offset = sequences.place(len(own))
                         crc = zlib.crc32(own.tobytes())

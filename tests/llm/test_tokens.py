@@ -5,8 +5,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from linkgraph.llm.byte_bpe import decode_ids, encode_texts
-from linkgraph.llm.packing import OpenSequences, pack_documents
+from linkgraph.llm.byte_bpe import decode_ids, encode_texts, round_trip
+from linkgraph.llm.packing import OpenSequences, encode, pack_documents
 from linkgraph.llm.token_counts import count_tokens, whole_tokens
 from linkgraph.llm.vocabulary import SPLIT_PATTERN, json_ranks
 from tests.llm.conftest import ODD_TEXTS
@@ -21,6 +21,7 @@ def test_encode_and_decode_match_the_library(docs, vocabulary):
     got = [(r.doc_id, np.frombuffer(r.token_ids, "<u4").tolist(), bytes(r.decoded)) for r in rows]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert encode_texts(docs([]), lines).count() == 0
+    assert sorted(round_trip(docs(ODD_TEXTS), lines).collect(), key=str) == sorted(rows, key=str)
 
 
 def test_counts_match_the_library(docs, vocabulary):
@@ -58,3 +59,11 @@ def test_pieces_go_where_they_fit_best_and_the_fullest_closes():
     open_ = OpenSequences(10, 2)
     assert [open_.place(n) for n in (6, 8, 9)] == [(0, 0), (1, 0), (2, 0)]
     assert open_.open_numbers() == {0, 2}
+
+
+def test_long_runs_of_white_space_encode_like_the_library(vocabulary):
+    library = Tokenizer.from_str(vocabulary.decode())
+    blanks = " " * 100_000 + "\n" * 20_000
+    for text in (f"the{blanks}the", f"{blanks}<|end|>{blanks}", blanks, f"a {blanks} é{blanks}\tab"):
+        assert encode(text, vocabulary).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encode(" " * 2_000_000 + "x", vocabulary)) == 2_000_001
