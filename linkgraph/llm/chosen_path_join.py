@@ -66,8 +66,11 @@ def runs_needed(similarity: float, recall: float, depth: int) -> int:
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """The distinct shingles of each text, as sorted 32-bit hash values."""
-    return list(map(np.unique, shingle_hashes(texts)))
+    """The distinct shingles of each text, as sorted 64-bit hash values.
+
+    A short text may have a single shingle, so shorter values would make copies of different texts.
+    """
+    return list(map(np.unique, shingle_hashes(texts, bits=64)))
 
 
 @cache
@@ -80,6 +83,7 @@ def _functions(runs: int) -> tuple[np.ndarray, np.ndarray]:
 def sketch(shingles: np.ndarray, runs: int) -> np.ndarray:
     """Smallest hash value of a non-empty set under each function of the runs, cut to 16 bits."""
     factors, shifts = _functions(runs)
+    shingles = (shingles >> np.uint64(32)).astype(np.uint32)
     best = np.full(len(factors), 0xFFFFFFFF, dtype=np.uint32)
     for start in range(0, len(shingles), 256):
         best = np.minimum(best, (shingles[start : start + 256, None] * factors + shifts).min(axis=0))
@@ -206,7 +210,7 @@ def _links(table: pa.Table, similarity: float) -> pa.Table:
     # A repeated row brings its set twice.
     table = table.take(pa.array(np.unique(table["set_id"].to_numpy(), return_index=True)[1]))
     node, left, right = (table[name][0].as_py() for name in ("node", "left", "right"))
-    sets = [np.frombuffer(own, dtype=np.uint32) for own in table["shingles"].to_pylist()]
+    sets = [np.frombuffer(own, dtype=np.uint64) for own in table["shingles"].to_pylist()]
     sizes = np.array([len(own) for own in sets])
     common = _common(sets)
     linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-4

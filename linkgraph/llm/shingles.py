@@ -90,9 +90,11 @@ def _grouped(texts: list[str]) -> Iterator[np.ndarray]:
     yield from _word_hashes(group) if group else ()
 
 
-def shingle_hashes(texts: list[str]) -> list[np.ndarray]:
+def shingle_hashes(texts: list[str], bits: int = 32) -> list[np.ndarray]:
     """Hashes of every run of five words of each text, in text order, ignoring case and signs.
 
+    Hashes of 32 ``bits`` are the upper halves of those of 64.
+
     A text of one to four words has a single shingle; one without words has none.
     """
     found = []
@@ -101,5 +103,6 @@ def shingle_hashes(texts: list[str]) -> list[np.ndarray]:
         total = np.zeros(len(words) - size + 1 if size else 0, dtype=np.uint64)
         for i in range(size):
             total = total * _ODD + words[i : i + len(total)]
-        found.append((mixed(total) >> np.uint64(32)).astype(np.uint32))
+        total = mixed(total)
+        found.append(total if bits == 64 else (total >> np.uint64(32)).astype(np.uint32))
     return found
