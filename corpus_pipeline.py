@@ -20,28 +20,35 @@ from linkgraph.plans.tables import read_table, write_table
 MAIN_LANGUAGE = 0.4
 
 
+#: Number that tells the rows of a stage apart, as ids may repeat or be null.
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that it stays the same."""
+    return write_table(docs.withColumn(ROW, F.monotonically_increasing_id()), storage.new_work_dir(docs.sparkSession, "rows"))
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language.
 
     The model learns from the documents' own ``lang``; if none has one, nothing
-    is rejected.  Rows without id cannot be judged and stay.
+    is rejected.
     """
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs
-    found = language_mixture.identify(docs, docs)
+    rows = _numbered(docs)
+    found = language_mixture.identify(rows.withColumn("doc_id", F.col(ROW)), docs)
     rejected = found.where((F.col("lang_pred") == language_mixture.UNDETERMINED) | (F.col("score") < MAIN_LANGUAGE))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
-
-    Rows that repeat both id and text are kept once.
-    """
-    found = chosen_path_join.similar_texts(docs)
-    surplus = found.where(F.col("class_id") != F.col("doc_id")).select("doc_id")
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    return kept.dropDuplicates(["doc_id", "text"])
+    """Keep the first document of each group of near-duplicates; texts without words all stay."""
+    rows = _numbered(docs)
+    found = chosen_path_join.similar_texts(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    surplus = found.where(F.col("class_id") != F.col("doc_id")).select(F.col("doc_id").alias(ROW))
+    return rows.join(surplus, ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
