@@ -8,13 +8,15 @@ and the final labels.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph import storage
 from linkgraph.operators import graph
 from linkgraph.operators.components import NotConverged, connected_components
-from linkgraph.operators.fixpoint import converge
+from linkgraph.operators.fixpoint import HISTORY_SCHEMA, converge
 from linkgraph.operators.skew import find_hot_keys
 from linkgraph.plans.sql_parts import ADJACENCY_CTE, labels_cte
 from linkgraph.plans.tables import link_edges, output_folder, write_table
@@ -22,6 +24,8 @@ from linkgraph.sources.edges import edge_table
 
 MAX_ROUNDS = 100
 
+logger = logging.getLogger(__name__)
+
 
 def edge_table_job(spark: SparkSession, tables: str) -> DataFrame:
     """link_edges reduced to strict bigint (src, dst), every row kept."""
@@ -79,6 +83,25 @@ def iteration_history_job(spark: SparkSession, tables: str) -> DataFrame:
     return converge(graph.adjacency(link_edges(spark, tables)), max_iterations=MAX_ROUNDS).history()
 
 
+def components_with_history_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Labels of the link graph and the history of the rounds that led to them, from one run.
+
+    A round's row is logged and added to the ``history`` table as soon as the
+    round ends, so a long run can be followed.  Fails if 100 rounds do not
+    reach the final labels; the history written so far stays.
+    """
+    folder = output_folder(spark, "components", output)
+
+    def report(*row) -> None:
+        logger.info("round %d: %d pairs added, %d removed, converged: %s", *row)
+        spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/history")
+
+    result = converge(graph.adjacency(link_edges(spark, tables)), max_iterations=MAX_ROUNDS, on_round=report)
+    if not result.converged:
+        raise NotConverged(f"propagation not finished after {MAX_ROUNDS} rounds")
+    return write_table(graph.extract_components(result.state), f"{folder}/labels")
+
+
 def extract_components_job(spark: SparkSession, tables: str, rounds: int = 2) -> DataFrame:
     """Labels read off the state after ``rounds`` rounds (not necessarily final)."""
     result = converge(graph.adjacency(link_edges(spark, tables)), max_iterations=rounds)

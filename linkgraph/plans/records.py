@@ -23,6 +23,40 @@ def with_vertices_job(spark: SparkSession, tables: str) -> DataFrame:
     return with_vertices(link_edges(spark, tables), records_table(spark, tables))
 
 
+#: The "unknown customer" record: links to it say nothing about who two records are.
+UNKNOWN_CUSTOMER = 1099511627776
+
+
+def golden_records(records: DataFrame, edges: DataFrame, placeholder: int = UNKNOWN_CUSTOMER) -> DataFrame:
+    """One record per entity with the best known contact data.
+
+    Records joined by links, other than through ``placeholder``, are one entity,
+    named by the smallest id in it.  Email and phone come from the latest record
+    that has a usable one.  Every field is aggregated on its own before the
+    shuffle, so an entity may have any number of records.
+    """
+    labels = connected_components(edges.where((F.col("src") != placeholder) & (F.col("dst") != placeholder)))
+    merged = records.join(labels.withColumnRenamed("node", "record_id"), "record_id", "left")
+    newest = [(-F.unix_micros("created_at")).alias("age"), F.col("record_id")]
+
+    def latest(value):
+        return F.min(F.when(value.isNotNull(), F.struct(*newest, value.alias("value"))))["value"]
+
+    source = F.lower(F.regexp_replace("source_system", r"(?U)^\s+|\s+$", ""))
+    return merged.groupBy(F.coalesce("component_id", "record_id").alias("entity_id")).agg(
+        F.count(F.lit(1)).alias("num_records"),
+        F.array_sort(F.collect_set(source)).alias("sources"),
+        F.min("created_at").alias("first_created_at"),
+        latest(email_key(F.col("email"))).alias("email"),
+        latest(phone_key(F.col("phone"))).alias("phone"),
+    )
+
+
+def golden_records_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The linked records of each customer merged into one."""
+    return golden_records(records_table(spark, tables), link_edges(spark, tables))
+
+
 def _cluster_sizes(record_labels: DataFrame) -> DataFrame:
     """record_id, cluster_id, cluster_size = records sharing the cluster."""
     sizes = record_labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -221,3 +255,17 @@ SELECT q.query_id, q.left_id, q.right_id,
             WHEN q.left_id = q.right_id THEN true
             ELSE coalesce(a.component_id = b.component_id, false) END AS linked
 FROM link_queries q LEFT JOIN labels a ON a.node = q.left_id LEFT JOIN labels b ON b.node = q.right_id"""
+
+GOLDEN_RECORDS_SQL = f"""
+WITH RECURSIVE {labels_cte("(SELECT src, dst FROM link_edges WHERE src <> 1099511627776 AND dst <> 1099511627776)")},
+r AS (SELECT coalesce(l.component_id, r.record_id)::BIGINT AS entity_id, r.record_id, r.created_at,
+             lower(trim(r.source_system)) AS source,
+             nullif(nullif(lower(trim(r.email)), ''), 'unknown@mail.invalid') AS email,
+             regexp_replace(r.phone, '[^0-9]', '', 'g') AS digits
+      FROM records r LEFT JOIN labels l ON l.node = r.record_id),
+p AS (SELECT *, CASE WHEN length(digits) >= 10 THEN nullif(right(digits, 10), '0000000000') END AS phone FROM r)
+SELECT entity_id, count(*)::BIGINT AS num_records, list_sort(list(DISTINCT source)) AS sources,
+       min(created_at) AS first_created_at,
+       arg_min(email, (-epoch_us(created_at), record_id, email)) FILTER (WHERE email IS NOT NULL) AS email,
+       arg_min(phone, (-epoch_us(created_at), record_id, phone)) FILTER (WHERE phone IS NOT NULL) AS phone
+FROM p GROUP BY entity_id"""
