@@ -38,7 +38,7 @@ from linkgraph import storage
 from linkgraph.operators.fixpoint import converge
 from linkgraph.operators.graph import adjacency, canonical_links, extract_components, vertices
 from linkgraph.operators.rounds import RoundStore
-from linkgraph.operators.skew import find_hot_keys, lookup_join
+from linkgraph.operators.skew import find_hot_keys, lookup_join, may_be_hot
 from linkgraph.sources.edges import edge_table
 
 LINK_SCHEMA = "hi bigint, lo bigint"
@@ -52,10 +52,11 @@ def _large_star(links: DataFrame, hot: list, wide: Observation) -> DataFrame:
     """Re-point (hi, lo) to (hi, m(lo)); ``changed`` marks links that moved.
 
     ``wide`` observes how many ``hi`` have two or more smaller neighbours;
-    with no moved link and no such ``hi`` the state is already final.
+    with no moved link and no such ``hi`` the state is already final.  It also
+    observes the most links that one ``hi`` has, before and after this step.
     """
     smaller = links.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("c"))
-    smaller = smaller.observe(wide, F.count_if(F.col("c") > 1).alias("wide"))
+    smaller = smaller.observe(wide, F.count_if(F.col("c") > 1).alias("wide"), F.max("c").alias("most"))
     joined = lookup_join(
         links, "lo", smaller.select(F.col("hi").alias("node"), "m"), "node", how="left",
         hot_keys=hot,
@@ -154,6 +155,7 @@ def star_forest(
     if progress.get("suffix"):
         store.suffix[step] = progress["suffix"]
     settled_dir = f"{store.work_dir}/settled"
+    most = None  # links of the largest hi, if the step before counted them
     while not done and step < 2 * max_iterations:
         passes = step // 2
         if step % 2 == 0 and passes and passes % prune_every == 0 and not store.suffix.get(step):
@@ -172,7 +174,7 @@ def star_forest(
             # that follows, whose own output is deduplicated.
             out = _large_star(current, hot, wide)
         else:
-            hot = find_hot_keys(current, "hi", rows)
+            hot = find_hot_keys(current, "hi", rows) if most is None or may_be_hot(current, most, rows) else []
             out = _small_star(current, hot)
         obs = Observation(f"star-step-{uuid.uuid4().hex}")
         out = out.observe(obs, F.count_if("changed").alias("changed")).select("hi", "lo")
@@ -184,7 +186,8 @@ def star_forest(
         step += 1
         if step % 2 == 1:
             pass_changes = changed
-            done = changed == 0 and int(store.observed(wide, step)["wide"]) == 0
+            counts = store.observed(wide, step)
+            done, most = changed == 0 and int(counts["wide"]) == 0, int(counts["most"] or 0)
         else:
             pass_changes += changed
             done = pass_changes == 0

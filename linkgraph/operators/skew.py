@@ -46,6 +46,11 @@ def heavy_keys(
     return [row[0] for row in heavy.collect()]
 
 
+def may_be_hot(df: DataFrame, largest: int, total_rows: int) -> bool:
+    """Whether a key with ``largest`` rows is one that :func:`find_hot_keys` looks for."""
+    return largest >= HOT_FACTOR * total_rows / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(df: DataFrame, key: str, total_rows: int) -> list:
     """Join keys worth splitting off: those with :data:`HOT_FACTOR` times the rows of a partition.
 

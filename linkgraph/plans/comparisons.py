@@ -11,11 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph import storage
 from linkgraph.operators.compare import diff_components, validate_components
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.incremental import extend_labels
 from linkgraph.plans.sql_parts import LEGACY_CTE, labels_cte
-from linkgraph.plans.tables import link_edges, read_table
+from linkgraph.plans.tables import link_edges, read_table, write_table
 from linkgraph.sources.legacy import legacy_labels
 
 # The cut-off of the "as of" snapshot compared with the whole edge table.
@@ -37,15 +38,20 @@ def legacy_job(spark: SparkSession, tables: str) -> DataFrame:
     return legacy_labels(read_table(spark, tables, "legacy_clusters"))
 
 
+def _written_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Labels of link_edges, written because several steps read them."""
+    return write_table(connected_components(link_edges(spark, tables)), storage.new_work_dir(spark, "base-labels"))
+
+
 def diff_components_job(spark: SparkSession, tables: str) -> DataFrame:
     """Nodes whose label changes when the streamed links are added (node order)."""
-    base = connected_components(link_edges(spark, tables))
+    base = _written_labels(spark, tables)
     return diff_components(base, updated_labels(spark, tables, base)).orderBy("node")
 
 
 def validate_components_job(spark: SparkSession, tables: str) -> DataFrame:
     """Pass/fail of the snapshot against the updated graph and the legacy export."""
-    base = connected_components(link_edges(spark, tables))
+    base = _written_labels(spark, tables)
     return validate_components(
         {
             "snapshot_vs_updated": (base, updated_labels(spark, tables, base)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.operators.bridges import bridges
 from linkgraph.operators.merge_forest import merge_order
 from linkgraph.plans.tables import link_edges, read_table
 
@@ -43,3 +44,8 @@ def strongest_links_job(spark: SparkSession, tables: str) -> DataFrame:
 def link_strength_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
     """How firmly the two records of each lookup request are linked."""
     return link_strengths(link_edges(spark, tables), read_table(spark, tables, "link_queries"))
+
+
+def bridge_links_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Single links that alone hold a component together, where one false match merges two customers."""
+    return bridges(link_edges(spark, tables))

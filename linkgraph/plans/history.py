@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph import storage
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.incremental import extend_labels
 from linkgraph.plans.sql_parts import labels_cte
-from linkgraph.plans.tables import link_edges
+from linkgraph.plans.tables import link_edges, write_table
 
 # Month ends of the first half of 2026, reported by the monthly jobs.
 MONTH_ENDS = [
@@ -48,6 +49,8 @@ def month_end_labels(edges: DataFrame, month_ends=MONTH_ENDS):
         else:
             fresh = edges.where((stamp >= previous) & (stamp < cutoff)).select("src", "dst")
             labels = extend_labels(labels, fresh)
+        # The next month and the caller both read them.
+        labels = write_table(labels, storage.new_work_dir(edges.sparkSession, "month-labels"))
         previous = cutoff
         yield day, labels
 
