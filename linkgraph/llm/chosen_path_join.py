@@ -65,12 +65,17 @@ def runs_needed(similarity: float, recall: float, depth: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(shared[0]))
 
 
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """The distinct shingles of each text, as sorted 64-bit hash values.
+def shingle_sets(texts: list[str]) -> list[tuple[bytes | None, np.ndarray]]:
+    """Digest and distinct shingles of each text, the latter as sorted 32-bit hash values.
 
-    A short text may have a single shingle, so shorter values would make copies of different texts.
+    The digest is made from 64 bits of each shingle: a text of up to five words
+    has only one, and shorter values would make copies of different texts.
     """
-    return list(map(np.unique, shingle_hashes(texts, bits=64)))
+    found = []
+    for own in shingle_hashes(texts, bits=64):
+        digest = blake2b(np.unique(own).tobytes(), digest_size=16).digest() if len(own) else None
+        found.append((digest, np.unique((own >> np.uint64(32)).astype(np.uint32))))
+    return found
 
 
 @cache
@@ -83,7 +88,6 @@ def _functions(runs: int) -> tuple[np.ndarray, np.ndarray]:
 def sketch(shingles: np.ndarray, runs: int) -> np.ndarray:
     """Smallest hash value of a non-empty set under each function of the runs, cut to 16 bits."""
     factors, shifts = _functions(runs)
-    shingles = (shingles >> np.uint64(32)).astype(np.uint32)
     best = np.full(len(factors), 0xFFFFFFFF, dtype=np.uint32)
     for start in range(0, len(shingles), 256):
         best = np.minimum(best, (shingles[start : start + 256, None] * factors + shifts).min(axis=0))
@@ -91,10 +95,6 @@ def sketch(shingles: np.ndarray, runs: int) -> np.ndarray:
     return best.astype(np.uint16)
 
 
-def _set_id(shingles: np.ndarray) -> bytes | None:
-    return blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
-
-
 def _split(nodes: np.ndarray, sketches: np.ndarray, owner: np.ndarray, depth: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Children of nodes at ``depth`` that the sets ``owner`` are in: (sets, nodes).  About 1 / similarity for each."""
     run = nodes & _RUN
@@ -123,8 +123,8 @@ def _shingle_classes(docs: DataFrame, runs: int) -> DataFrame:
     def prepare():
         def work(texts: list[str]) -> list[pa.Array]:
             sets = shingle_sets(texts)
-            sketches = [sketch(own, runs).tobytes() if len(own) else None for own in sets]
-            return [pa.array(map(_set_id, sets), pa.binary()), pa.array(sketches, pa.binary())]
+            sketches = [sketch(own, runs).tobytes() if len(own) else None for _, own in sets]
+            return [pa.array([digest for digest, _ in sets], pa.binary()), pa.array(sketches, pa.binary())]
 
         return work
 
@@ -210,11 +210,14 @@ def _links(table: pa.Table, similarity: float) -> pa.Table:
     # A repeated row brings its set twice.
     table = table.take(pa.array(np.unique(table["set_id"].to_numpy(), return_index=True)[1]))
     node, left, right = (table[name][0].as_py() for name in ("node", "left", "right"))
-    sets = [np.frombuffer(own, dtype=np.uint64) for own in table["shingles"].to_pylist()]
+    sets = [np.frombuffer(own, dtype=np.uint32) for own in table["shingles"].to_pylist()]
     sizes = np.array([len(own) for own in sets])
     common = _common(sets)
     linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-4
     np.fill_diagonal(linked, False)
+    # Two sets of one shingle are equal or have nothing in common, and equal ones are one set here.
+    single = np.flatnonzero(sizes == 1)
+    linked[np.ix_(single, single)] = False
     if left != right:
         block = table["own_block"].to_numpy()
         linked &= block[:, None] != block
@@ -323,7 +326,7 @@ def _compared(docs: DataFrame, classes: DataFrame, buckets: DataFrame, similarit
     def prepare():
         def work(texts: list[str]) -> list[pa.Array]:
             sets = shingle_sets(texts)
-            return [pa.array([f(own) for own in sets], pa.binary()) for f in (_set_id, np.ndarray.tobytes)]
+            return [pa.array([d for d, _ in sets], pa.binary()), pa.array([own.tobytes() for _, own in sets], pa.binary())]
 
         return work
 
