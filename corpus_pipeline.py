@@ -18,17 +18,10 @@ from linkgraph.plans.tables import read_table, write_table
 
 #: A text in which no language has this share is rejected.
 MAIN_LANGUAGE = 0.4
-
-
-#: Number that tells the rows of a stage apart, as ids may repeat or be null.
+#: Name of a column that tells rows apart whose id repeats or is null: a hash of id and text.
 ROW = "__row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written so that it stays the same."""
-    return write_table(docs.withColumn(ROW, F.monotonically_increasing_id()), storage.new_work_dir(docs.sparkSession, "rows"))
-
-
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language.
 
@@ -37,18 +30,21 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs
-    rows = _numbered(docs)
+    rows = docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
     found = language_mixture.identify(rows.withColumn("doc_id", F.col(ROW)), docs)
     rejected = found.where((F.col("lang_pred") == language_mixture.UNDETERMINED) | (F.col("score") < MAIN_LANGUAGE))
     return rows.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates; texts without words all stay."""
-    rows = _numbered(docs)
+    """Keep one document of each group of near-duplicates.
+
+    Rows that repeat both id and text are kept once.
+    """
+    rows = docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
     found = chosen_path_join.similar_texts(rows.select(F.col(ROW).alias("doc_id"), "text"))
     surplus = found.where(F.col("class_id") != F.col("doc_id")).select(F.col("doc_id").alias(ROW))
-    return rows.join(surplus, ROW, "left_anti").select(docs.columns)
+    return rows.join(surplus, ROW, "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
