@@ -1,4 +1,4 @@
-"""Plain sequential replay of the link event stream, for checking the replay jobs."""
+"""Plain sequential replay of the link event stream, for checking the jobs that depend on its order."""
 
 import pyarrow.parquet as pq
 
