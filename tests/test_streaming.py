@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 
 from linkgraph.streaming.ingest import ingest_events, read_ingested
 from linkgraph.streaming.labels import current_labels, maintain_labels
 from linkgraph.streaming.source import EVENT_SCHEMA, event_stream
-from linkgraph.streaming.watermark import late_deliveries, window_link_counts
+from linkgraph.streaming.watermark import follow_windows, late_deliveries, window_link_counts
 
 T0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -62,41 +63,76 @@ def test_labels_follow_the_stream(spark, tmp_path):
     assert got == {5: 2, 6: 2, 9: 2, 2: 2, 7: 7}
 
 
-def test_watermark_drops_late_deliveries(spark):
-    hour = 60
-    rows = [
-        (1, 1, 2, "r", at(10), at(11), 0),
-        (2, 1, 2, "r", at(5 * hour), at(5 * hour), 1),
-        (3, 1, 2, "r", at(2 * hour), at(5 * hour + 5), 2),   # older than 5h - 2h: dropped
-        (4, 1, 2, "r", at(3 * hour + 30), at(5 * hour + 6), 2),
-        (2, 1, 2, "r", at(5 * hour), at(5 * hour + 7), 2),   # repeated delivery counts once
+HOUR = 60
+WATERMARK_ROWS = [
+    (1, 1, 2, "r", at(10), at(11), 0),
+    (2, 1, 2, "r", at(5 * HOUR), at(5 * HOUR), 1),
+    (3, 1, 2, "r", at(2 * HOUR), at(5 * HOUR + 5), 2),   # older than 5h - 2h: dropped
+    (4, 1, 2, "r", at(3 * HOUR + 30), at(5 * HOUR + 6), 2),
+    (2, 1, 2, "r", at(5 * HOUR), at(5 * HOUR + 7), 2),   # repeated delivery counts once
+    (5, 1, 2, "r", at(8 * HOUR), at(8 * HOUR), 2),       # its own batch does not count yet
+    (6, 1, 2, "r", at(3 * HOUR + 40), at(8 * HOUR), 2),
+    (7, 1, 2, "r", at(3 * HOUR + 50), at(9 * HOUR), 3),  # older than 8h - 2h: dropped
+]
+
+
+def stream_of(spark, src, files_at_once="1"):
+    return (spark.readStream.format("parquet").schema(EVENT_SCHEMA)
+            .option("maxFilesPerTrigger", files_at_once).load(f"{src}/*"))
+
+
+# One file; a batch that goes on in the next file; a file for every delivery.
+@pytest.mark.parametrize("cuts", [[], [5], [1, 2, 3, 4, 5, 6, 7]])
+def test_watermark_drops_late_deliveries_wherever_the_stream_is_cut(spark, tmp_path, cuts):
+    src, table = f"{tmp_path}/in", f"{tmp_path}/windows"
+    for low, high in zip([0, *cuts], [*cuts, len(WATERMARK_ROWS)]):
+        write_events(spark, src, WATERMARK_ROWS[low:high], f"part-{low}")
+        follow_windows(stream_of(spark, src), table, f"{tmp_path}/ckpt")   # a restart before every file
+    late = sorted((r["event_id"], r["batch_id"], r["watermark"]) for r in late_deliveries(spark, table).collect())
+    assert late == [(3, 2, at(3 * HOUR).replace(tzinfo=None)), (7, 3, at(6 * HOUR).replace(tzinfo=None))]
+    counts = sorted((r["window_start"].hour, r["links"]) for r in window_link_counts(spark, table).collect())
+    assert counts == [(0, 1), (3, 2), (5, 1), (8, 1)]
+
+
+def test_a_window_is_emitted_once_the_watermark_has_passed_it(spark, tmp_path):
+    src, table = f"{tmp_path}/in", f"{tmp_path}/windows"
+    write_events(spark, src, WATERMARK_ROWS, "part-0")
+    follow_windows(stream_of(spark, src), table, f"{tmp_path}/ckpt")
+    emitted = spark.read.parquet(f"{table}/windows").collect()
+    assert sorted(r["window_start"].hour for r in emitted) == [0, 3, 5]   # up to 8h - 2h
+
+
+def test_a_stopped_micro_batch_is_repeated_with_the_same_outcome(spark, tmp_path):
+    from linkgraph.streaming.watermark import watermark_sink
+
+    table, sink = f"{tmp_path}/windows", watermark_sink(f"{tmp_path}/windows")
+    first, second = (spark.createDataFrame(rows, EVENT_SCHEMA) for rows in (WATERMARK_ROWS[:5], WATERMARK_ROWS[5:]))
+    for epoch, batch in [(0, first), (0, first), (1, second), (1, second)]:
+        sink(batch, epoch)
+    assert sorted(r["links"] for r in window_link_counts(spark, table).collect()) == [1, 1, 1, 2]
+    assert late_deliveries(spark, table).count() == 2
+
+
+def test_no_events_give_no_windows(spark, tmp_path):
+    assert window_link_counts(spark, f"{tmp_path}/none").collect() == []
+    assert late_deliveries(spark, f"{tmp_path}/none").collect() == []
+
+
+def test_the_earliest_arrival_wins_in_any_order_of_files(spark, tmp_path):
+    src, table = f"{tmp_path}/in", f"{tmp_path}/events"
+    deliveries = [
+        (1, 10, 11, "r", at(0), at(9 * HOUR), 9),
+        (1, 10, 11, "r", at(0), at(3 * HOUR), 3),
+        (1, 10, 11, "r", at(0), at(6 * HOUR), 6),
+        (2, 12, 13, "r", at(48 * HOUR), at(49 * HOUR), 49),
     ]
-    events = spark.createDataFrame(rows, EVENT_SCHEMA)
-    late = [(r["event_id"], r["batch_id"]) for r in late_deliveries(events).collect()]
-    assert late == [(3, 2)]
-    counts = {r["window_start"].hour: r["links"] for r in window_link_counts(events).collect()}
-    assert counts == {0: 1, 3: 1, 5: 1}
-
-
-def test_live_window_counts_emit_closed_windows(spark, tmp_path):
-    from linkgraph.streaming.watermark import window_counts_stream
-
-    src = f"{tmp_path}/in"
-    write_events(spark, src, [(1, 1, 2, "r", at(10), at(11), 0), (1, 1, 2, "r", at(10), at(12), 0)], "part-a")
-    write_events(spark, src, [(2, 1, 2, "r", at(300), at(301), 1)], "part-b")
-    write_events(spark, src, [(3, 1, 2, "r", at(480), at(481), 2)], "part-c")
-    stream = (spark.readStream.format("parquet").schema(EVENT_SCHEMA)
-              .option("maxFilesPerTrigger", 1).load(f"{src}/*"))
-    name = "live_counts_test"
-    query = (window_counts_stream(stream).writeStream.format("memory").queryName(name)
-             .outputMode("append").option("checkpointLocation", f"{tmp_path}/ckpt")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    rows = {r["window_start"].hour: r["links"] for r in spark.table(name).collect()}
-    # The watermark reaches 06:00 (08:00 minus two hours): the 00:00 and 05:00
-    # windows are closed and emitted once; the repeated delivery counts once.
-    assert rows.get(0) == 1 and rows.get(5) == 1
-    assert 8 not in rows
+    for i, row in enumerate(deliveries):
+        write_events(spark, src, [row], f"part-{i}")
+        ingest_events(stream_of(spark, src), table, f"{tmp_path}/ckpt")
+    found = {r["event_id"]: r["first_batch_id"] for r in read_ingested(spark, table).collect()}
+    assert found == {1: 3, 2: 49}
+    # The delivery that came last and late added nothing to the table.
+    assert spark.read.parquet(table).count() == 3
 
 
 def test_event_table_in_several_files(spark, tmp_path):
