@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators.bridges import bridges
 from linkgraph.operators.merge_forest import merge_order
+from linkgraph.plans.records import UNKNOWN_CUSTOMER
 from linkgraph.plans.tables import link_edges, read_table
 
 
@@ -36,6 +37,42 @@ def link_strengths(edges: DataFrame, requests: DataFrame) -> DataFrame:
     return requests.select("query_id", "left_id", "right_id").join(met, "query_id", "left")
 
 
+def score_thresholds(edges: DataFrame, lowest: int = 50, placeholder: int = UNKNOWN_CUSTOMER) -> DataFrame:
+    """How the clusters change with the lowest score accepted, for every whole percent from ``lowest`` to 100.
+
+    ``threshold_pct, num_components, largest_component, joined_pairs``.  Links are added
+    from the best score down, once for all thresholds: each merge of two components takes
+    one away and joins every node of one side with every node of the other.
+    """
+    edges = edges.select(*(F.when(F.col(end) != placeholder, F.col(end)).alias(end) for end in ("src", "dst")), "score")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).where("node is not null").distinct().count()
+    usable = edges.where(f"src <> dst and not isnan(score) and score >= {lowest} / 100")
+    # The highest percentage that the score reaches, by the same division as the threshold itself.
+    near = F.floor(F.least("score", F.lit(1.0)) * 100).cast("int")
+    reached = F.array_max(F.filter(F.array(near - 1, near, near + 1), lambda pct: (pct <= 100) & (pct / 100 <= F.col("score"))))
+    best = usable.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(F.max(reached).alias("pct"))
+    merges = merge_order(best.select("src", "dst", F.struct((-F.col("pct")).alias("order"), "src", "dst").alias("rank"))).links
+    steps = merges.groupBy((-F.col("rank.order")).cast("bigint").alias("threshold_pct")).agg(
+        F.count(F.lit(1)).alias("merges"),
+        F.max(F.col("left_size") + F.col("right_size")).alias("largest"),
+        F.sum(F.col("left_size") * F.col("right_size")).alias("pairs"),
+    )
+    # One row per threshold from here on.
+    accepted = Window.orderBy(F.desc("threshold_pct")).rowsBetween(Window.unboundedPreceding, 0)
+    steps = edges.sparkSession.range(lowest, 101).withColumnRenamed("id", "threshold_pct").join(steps, "threshold_pct", "left")
+    return steps.select(
+        "threshold_pct",
+        (F.lit(nodes) - F.coalesce(F.sum("merges").over(accepted), F.lit(0))).cast("bigint").alias("num_components"),
+        F.coalesce(F.max("largest").over(accepted), F.lit(min(nodes, 1))).cast("bigint").alias("largest_component"),
+        F.coalesce(F.sum("pairs").over(accepted), F.lit(0)).cast("bigint").alias("joined_pairs"),
+    )
+
+
+def score_thresholds_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of the link graph at every lowest score from 0.5 to 1."""
+    return score_thresholds(link_edges(spark, tables))
+
+
 def strongest_links_job(spark: SparkSession, tables: str) -> DataFrame:
     """The evidence for each component of the link graph, at one link fewer than it has records."""
     return strongest_links(link_edges(spark, tables))

@@ -57,7 +57,7 @@ def golden_records_job(spark: SparkSession, tables: str) -> DataFrame:
     return golden_records(records_table(spark, tables), link_edges(spark, tables))
 
 
-def _cluster_sizes(record_labels: DataFrame) -> DataFrame:
+def cluster_sizes(record_labels: DataFrame) -> DataFrame:
     """record_id, cluster_id, cluster_size = records sharing the cluster."""
     sizes = record_labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return attach(
@@ -78,7 +78,7 @@ def record_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 def record_clusters_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the record-to-cluster table: record_id, cluster_id, cluster_size."""
-    clusters = _cluster_sizes(record_labels(spark, tables))
+    clusters = cluster_sizes(record_labels(spark, tables))
     return write_table(clusters, output_folder(spark, "record_clusters", output))
 
 
@@ -171,7 +171,7 @@ def shared_value_clusters_job(
     clusters = records.select(F.col("record_id").cast("bigint").alias("node")).join(
         labels, "node", "inner"
     ).select(F.col("node").alias("record_id"), F.col("component_id").alias("cluster_id"))
-    return write_table(_cluster_sizes(clusters), output_folder(spark, "shared_value_clusters", output))
+    return write_table(cluster_sizes(clusters), output_folder(spark, "shared_value_clusters", output))
 
 
 def same_component_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -223,7 +223,7 @@ FROM records r
 WHERE NOT EXISTS (SELECT 1 FROM link_edges e WHERE e.src <> e.dst
                   AND (e.src = r.record_id OR e.dst = r.record_id))"""
 
-_KEYS = """
+CONTACT_KEYS_CTE = """
 keys AS (
   SELECT DISTINCT record_id, kind AS key_kind, k AS key FROM (
     SELECT record_id, 'email' AS kind,
@@ -240,10 +240,10 @@ per_key AS (SELECT key_kind, key, min(record_id) AS anchor_id, count(*) AS holde
 shared AS (SELECT k.record_id::BIGINT AS record_id, k.key_kind, p.anchor_id::BIGINT AS anchor_id,
                   p.holders::BIGINT AS holders FROM keys k JOIN per_key p USING (key_kind, key))"""
 
-SHARED_VALUE_LINKS_SQL = f"WITH {_KEYS} SELECT record_id, key_kind, anchor_id, holders FROM shared"
+SHARED_VALUE_LINKS_SQL = f"WITH {CONTACT_KEYS_CTE} SELECT record_id, key_kind, anchor_id, holders FROM shared"
 
 SHARED_VALUE_CLUSTERS_SQL = f"""
-WITH RECURSIVE {_KEYS},
+WITH RECURSIVE {CONTACT_KEYS_CTE},
 {labels_cte("(SELECT record_id AS src, anchor_id AS dst FROM shared UNION ALL SELECT record_id, record_id FROM records)")},
 {_RECORD_CLUSTERS}
 SELECT rc.record_id, rc.cluster_id, s.n::BIGINT AS cluster_size FROM rc JOIN rc_sizes s USING (cluster_id)"""

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from linkgraph.operators.merge_forest import merge_order
-from linkgraph.plans.evidence import link_strengths, strongest_links
+from linkgraph.plans.evidence import link_strengths, score_thresholds, strongest_links
 from tests.sequential import Components
 
 #: Ids of one random graph, so that many graphs are worked on in a single run.
@@ -97,5 +97,28 @@ def test_link_strength_holds_for_every_threshold(spark, scored):
             assert together == (got[i].strength is not None and got[i].strength >= threshold)
 
 
+def test_score_thresholds_equal_a_labelling_at_each(spark, scored):
+    # 0.57 and 0.58 are no exact products of their percentages; 42 stands for the unknown customer.
+    rows = [*scored, (6000, 9001, 9002, 0.57), (6001, 9002, 9003, 0.58), (6002, 9004, 9005, 0.29), (6003, 9003, 9004, 7.0)]
+    rows += [(7000 + i, 42, i, 1.0) for i in range(0, 5000, 50)]
+    got = score_thresholds(spark.createDataFrame(rows, SCORED), placeholder=42).collect()
+    nodes = {end for _, a, b, _ in rows for end in (a, b)} - {None, 42}
+    expected = []
+    for pct in range(50, 101):
+        parts = Components()
+        for node in nodes:
+            parts.add(node)
+        for _, a, b, score in rows:
+            if a in nodes and b in nodes and known(score) and score >= pct / 100:
+                parts.link(a, b)
+        sizes = [parts.size[root] for root in {parts.find(node) for node in nodes}]
+        expected.append((pct, len(sizes), max(sizes), sum(n * (n - 1) // 2 for n in sizes)))
+    assert sorted(map(tuple, got)) == expected
+
+
+def test_thresholds_without_links(spark):
+    assert {tuple(row)[1:] for row in score_thresholds(spark.createDataFrame([], SCORED)).collect()} == {(0, 0, 0)}
+
+
 def test_no_links_give_no_merges(spark):
     assert strongest_links(spark.createDataFrame([], SCORED)).collect() == []
