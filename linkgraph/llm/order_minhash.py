@@ -26,9 +26,12 @@ TUPLE_KMERS = 2
 #: How one long holds a hash value (upper 33 bits) and a position in the text.
 POSITION_BITS = (1 << 31) - 1
 HASH_BITS = ~POSITION_BITS
-#: Blocks of neighbouring documents: per shuffle partition, and at most.
+#: Blocks of neighbouring documents per shuffle partition.
 BLOCKS_PER_PARTITION = 4
-MAX_BLOCKS = 4096
+#: Scripts written without spaces between words; each of their letters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Longer runs without a space are no words either and are read letter by letter.
+LONGEST_WORD = 40
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -36,6 +39,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _words(text: Column) -> Column:
+    """The words of a text, and the letters of what is written without spaces."""
+    words = F.split(F.regexp_replace(text, UNSPACED, " $0 "), r"\s+")
+    letters = F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w)))
+    long = F.exists(words, lambda w: F.length(w) > LONGEST_WORD)
+    return F.when(long, F.flatten(letters)).otherwise(words)
+
+
 def _kmer_hashes(words: Column, k: int) -> Column:
     """Hash of each run of ``k`` words; a text of fewer words is one k-mer."""
     last = F.greatest(F.size(words) - k, F.lit(0))
@@ -83,7 +94,8 @@ def fingerprint(
     tuple, from its ``length`` smallest pairs: the number of the range, a
     colon, and the hash of their k-mers in text order.  Short texts have fewer
     tuples.  Null counts as the empty text, which has one tuple.  Equal texts
-    have equal fingerprints; white space only separates words.
+    have equal fingerprints; white space only separates words, and where a script
+    has none between words, letters take their place.
     """
     if tuples < 2 or tuples & (tuples - 1):
         raise ValueError("tuples must be a power of two")
@@ -109,9 +121,8 @@ def fingerprint(
 
         return F.array_join(_let(smallest, every), ",")
 
-    words = F.split(F.coalesce(text, F.lit("")), r"\s+")
     return _let(
-        words,
+        _words(F.coalesce(text, F.lit(""))),
         lambda w: _let(_kmer_hashes(w, k), lambda kmers: _let(_numbered(kmers), lambda v: picked(v, kmers))),
     )
 
@@ -125,12 +136,18 @@ def likeness(one: Column, other: Column) -> Column:
 def _block_heads(docs: DataFrame) -> list[int]:
     """Ids that cut the documents into blocks of about equal size, largest id first."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * partitions)
+    blocks = BLOCKS_PER_PARTITION * partitions
     shares = [i / blocks for i in range(1, blocks + 1)]
     found = docs.agg(F.percentile_approx("doc_id", shares, 20 * blocks)).first()[0]
     return sorted(set(found or ()), reverse=True)
 
 
+def _heads_from(bounds: Column, count: int, value: Column) -> Column:
+    """How many of ``count`` descending ``bounds`` are at or above ``value``, found by halving steps."""
+    steps = F.array(*(F.lit(1 << b) for b in reversed(range(count.bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) >= value, at + step).otherwise(at))
+
+
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and a version of it that borrows its neighbour's opening.
 
@@ -151,13 +168,12 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     heads = _block_heads(docs)
     last = len(heads)
-    bounds = F.array(*map(F.lit, heads)).cast("array<bigint>")
-    # The number of heads at or above an id; nulls go to the last block.
-    block = F.when(F.col("doc_id").isNull(), last).otherwise(
-        F.size(F.filter(bounds, lambda head: head >= F.col("doc_id")))
-    )
+    # One constant, however many heads there are.
+    bounds = F.split(F.lit(",".join(map(str, heads))), ",").cast("array<bigint>") if heads else F.lit(None).cast("array<bigint>")
+    # Nulls go to the last block.
+    block = F.when(F.col("doc_id").isNull() | F.lit(last == 0), last).otherwise(_heads_from(bounds, max(last, 1), F.col("doc_id")))
     before = F.when(F.col("block") == 1, last).otherwise(F.col("block") - 1)
-    is_head = F.coalesce(F.array_contains(bounds, F.col("doc_id")), F.lit(False))
+    is_head = F.coalesce(F.get(bounds, F.col("block") - 1) == F.col("doc_id"), F.lit(False))
     own, guest = (F.struct(b.alias("block"), F.lit(g).alias("guest")) for b, g in ((F.col("block"), False), (before, True)))
     dealt = (
         docs.withColumn("block", block)

@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import numpy as np
@@ -28,6 +29,26 @@ def test_edited_texts_and_neighbours(docs):
     assert edit_fingerprints(docs([(None, "a b"), (None, "a b"), (3, "c"), (3, "c")])).count() == 4
 
 
+def test_fingerprints_of_text_without_spaces(spark):
+    rng = random.Random(21)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000))
+    letters = "".join(rng.choice("abcdefghijklmnop") for _ in range(2000))
+    rows = [(t[:900] + "x" + t[900:], t, t[::-1]) for t in (chinese, letters)]
+    near = spark.createDataFrame(rows, "edited string, text string, other string").select(
+        likeness(fingerprint("text"), fingerprint("edited")), likeness(fingerprint("text"), fingerprint("other")))
+    for edited, other in near.collect():
+        assert edited >= 0.8 and other <= 0.2
+
+
+def test_neighbours_across_many_blocks(docs):
+    texts = {i * 3 - 500: " ".join(words(i, 6)) for i in range(700)}
+    got = {r.doc_id: r.edited_sha256 for r in edit_fingerprints(docs(list(texts.items())).repartition(5)).collect()}
+    ids = sorted(texts, reverse=True)
+    for doc_id, following in zip(ids, [*ids[1:], ids[0]], strict=True):
+        text, third = texts[doc_id], len(texts[doc_id]) // 3
+        assert got[doc_id] == hashlib.sha256((text[: len(text) - third] + texts[following][:third]).encode()).hexdigest()
+
+
 def test_fingerprints_see_order_and_repeats(spark):
     text, block = words(1, 400), words(2, 40)
     cases = {
