@@ -28,8 +28,9 @@ POSITION_BITS = (1 << 31) - 1
 HASH_BITS = ~POSITION_BITS
 #: Blocks of neighbouring documents per shuffle partition.
 BLOCKS_PER_PARTITION = 4
-#: Scripts written without spaces between words; each of their letters counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Scripts written without spaces between words: Thai and Lao, Burmese, Khmer, kana, Han. Each of their letters
+#: counts as a word. Ranges, as asking for a letter's script by name takes several times as long.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 #: Longer runs without a space are no words either and are read letter by letter.
 LONGEST_WORD = 40
 
@@ -41,10 +42,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _words(text: Column) -> Column:
     """The words of a text, and the letters of what is written without spaces."""
-    words = F.split(F.regexp_replace(text, UNSPACED, " $0 "), r"\s+")
-    letters = F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w)))
-    long = F.exists(words, lambda w: F.length(w) > LONGEST_WORD)
-    return F.when(long, F.flatten(letters)).otherwise(words)
+    def cut(words: Column) -> Column:
+        letters = F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w)))
+        return F.when(F.exists(words, lambda w: F.length(w) > LONGEST_WORD), F.flatten(letters)).otherwise(words)
+
+    return _let(F.split(F.regexp_replace(text, UNSPACED, " $0 "), r"\s+"), cut)
 
 
 def _kmer_hashes(words: Column, k: int) -> Column:
