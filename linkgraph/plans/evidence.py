@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators.bridges import bridges
+from linkgraph.operators.contributions import group_contributions
 from linkgraph.operators.merge_forest import merge_order
+from linkgraph.operators.splitting import split_oversized
 from linkgraph.plans.records import UNKNOWN_CUSTOMER
-from linkgraph.plans.tables import link_edges, read_table
+from linkgraph.plans.tables import link_edges, output_folder, read_table, write_table
 
 
 def strongest_links(edges: DataFrame) -> DataFrame:
@@ -86,3 +88,20 @@ def link_strength_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
 def bridge_links_job(spark: SparkSession, tables: str) -> DataFrame:
     """Single links that alone hold a component together, where one false match merges two customers."""
     return bridges(link_edges(spark, tables))
+
+
+def rate_match_rules_job(spark: SparkSession, tables: str) -> DataFrame:
+    """What each match rule alone contributes: pairs no other rule reports, clusters that fall apart without it."""
+    return group_contributions(link_edges(spark, tables), "rule").withColumnRenamed("group", "rule")
+
+
+def split_oversized_clusters_job(
+    spark: SparkSession, tables: str, output: str | None = None, limit: int = 50, placeholder: int = UNKNOWN_CUSTOMER
+) -> DataFrame:
+    """Break up clusters too large to be one customer and write the clusters that remain.
+
+    Links to the 'unknown customer' placeholder join nothing.
+    """
+    ends = (F.when(F.col(end) != placeholder, F.col(end)).alias(end) for end in ("src", "dst"))
+    clusters = split_oversized(link_edges(spark, tables).select(*ends, "score"), limit)
+    return write_table(clusters, f"{output_folder(spark, 'split', output)}/clusters")
