@@ -35,6 +35,10 @@ _BSD_NAMES = (
     "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission. "
 )
+_BSD_ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the copyright holder. "
+)
 _BSD_REST = (
     "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
     "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
@@ -53,6 +57,13 @@ _ISC_REST = (
     "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
     "THIS SOFTWARE."
 )
+_JSON_CONDITION = "The Software shall be used for Good, not Evil. "
+_BOOST_GRANT = (
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and "
+    "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software "
+    "is furnished to do so"
+)
 _AGPL_SECTION_13 = (
     "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this "
     "License, if you modify the Program, your modified version must prominently offer all users interacting with it remotely "
@@ -79,6 +90,12 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
     return (f"{short}, version {version}.", f"{short} v{version}.", *headers)
 
 
+def _eclipse(version: str) -> tuple[str, ...]:
+    """The file headers and short notices of an Eclipse license, whose version is written in several ways."""
+    header = "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+    return tuple(f"{start} {sign}{version}" for start in (header, "licensed under the Eclipse Public License") for sign in ("", "v", "v. ", "version "))
+
+
 def _creative_commons() -> dict[str, tuple[str, ...]]:
     names = {
         "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
@@ -96,10 +113,17 @@ NOTICES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "available under the MIT License",
+        "distributed under the MIT License",
+        "under the terms of the MIT License",
         f"{_MIT_GRANT}, subject to the following conditions:",
         f"{_MIT_GRANT}, subject to the following conditions: The above copyright notice and this permission notice shall be "
         f"included in all copies or substantial portions of the Software. {_MIT_REST}",
     ),
+    "JSON": (
+        f"{_MIT_GRANT}, subject to the following conditions: The above copyright notice and this permission notice shall be "
+        f"included in all copies or substantial portions of the Software. {_JSON_CONDITION}{_MIT_REST}",
+    ),
     "MIT-0": (f"{_MIT_GRANT}. {_MIT_REST}",),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -108,6 +132,14 @@ NOTICES = {
     "BSD": (_BSD_START,),
     "BSD-2-Clause": (_BSD_START + _BSD_CONDITIONS + _BSD_REST,),
     "BSD-3-Clause": (_BSD_START + _BSD_CONDITIONS + _BSD_NAMES + _BSD_REST,),
+    "BSD-4-Clause": (_BSD_START + _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES.replace("3.", "4.") + _BSD_REST,),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "licensed under the Boost Software License, Version 1.0.",
+        _BOOST_GRANT,
+    ),
+    "EPL-1.0": _eclipse("1.0"),
+    "EPL-2.0": _eclipse("2.0"),
     "ISC": (_ISC_GRANT + _ISC_CONDITION, _ISC_GRANT + _ISC_CONDITION + _ISC_REST),
     "0BSD": (f"{_ISC_GRANT}.{_ISC_REST}",),
     "GPL-1.0": _gnu("General Public License", "1"),

@@ -9,10 +9,14 @@ that tell a notice from similar ones of other licenses must stand there too.
 At least a quarter of such a window is the notice, so with
 :data:`BANDS` bands of one row each the chance to miss a whole notice is one in
 ten thousand at worst.
+
+A line ``SPDX-License-Identifier`` is no notice but names its licenses outright,
+mostly in fewer words than a shingle has, so it is read as it stands.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.llm.license_notices import all_notices
-from linkgraph.llm.shingles import SHINGLE_WORDS, shingle_hashes
+from linkgraph.llm.shingles import SHINGLE_WORDS, count_words, shingle_hashes
 from linkgraph.llm.texts import text_chunks
 
 BANDS = 32
@@ -32,6 +36,12 @@ CONTAINMENT = 0.8
 #: A notice of another license is a rival if it holds this share of a notice's shingles.
 RIVAL = 0.5
 
+_IDENTIFIER = r"[A-Za-z0-9][A-Za-z0-9.+-]*+"
+_DECLARATION = re.compile(rf"SPDX-License-Identifier:[ \t(]*+({_IDENTIFIER}(?:[ \t)]++(?:AND|OR|WITH)[ \t(]++{_IDENTIFIER})*+)")
+#: An identifier in an expression, without its terms on later versions; exceptions follow WITH.
+_DECLARED = re.compile(rf"(WITH[ \t(]+)?({_IDENTIFIER})")
+_LATER = re.compile(r"(-only|-or-later|\+)?[.-]*$")
+
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(0, 1 << 32, BANDS, dtype=np.uint32) | np.uint32(1)
 
@@ -118,6 +128,31 @@ class Scanner:
         return [(name, *best[name]) for name in sorted(best)]
 
 
+def declared_licenses(text: str) -> list[tuple[str, int, int]]:
+    """(license, first word, end) for each license that a line ``SPDX-License-Identifier`` names."""
+    found, words, at = [], 0, 0
+    for line in _DECLARATION.finditer(text) if "SPDX-License-Identifier" in text else ():
+        words += count_words(text[at : line.start()])
+        end = words + count_words(line[0])
+        names = (name for exception, name in _DECLARED.findall(line[1]) if not exception and name not in ("AND", "OR"))
+        found += [(_LATER.sub("", name), words, end) for name in names]
+        words, at = end, line.end()
+    return found
+
+
+def _all_licenses(scanner: Scanner, texts: list[str], containment: float) -> Iterator[tuple[int, str, float, int, int]]:
+    """The notices in some texts and the licenses that only a declaration names."""
+    seen = set()
+    for text, name, *place in scanner.scan(texts, containment):
+        seen.add((text, name))
+        yield text, name, *place
+    for text, content in enumerate(texts):
+        for name, first, end in declared_licenses(content):
+            if (text, name) not in seen:
+                seen.add((text, name))
+                yield text, name, 1.0, first, end
+
+
 def find_licenses(
     docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = None, containment: float = CONTAINMENT
 ) -> DataFrame:
@@ -127,7 +162,8 @@ def find_licenses(
     each license, all known ones by default.  One row per input row and
     license found, at the place that holds most of a wording; words are counted
     from 0.  Where notices of two licenses overlap, the longer match counts.
-    Case, signs and line breaks make no difference.  Null texts, empty texts and
+    Case, signs and line breaks make no difference.  Lines that begin with
+    ``SPDX-License-Identifier:`` count as notices of the licenses they name.  Null texts, empty texts and
     texts without notices give no rows.
     """
     notices = all_notices() if notices is None else notices
@@ -139,7 +175,7 @@ def find_licenses(
         for batch in batches:
             for part in text_chunks(batch, "text"):
                 ids, texts = (column.to_pylist() for column in part.columns)
-                rows = [(ids[text], *found) for text, *found in scanner.scan(texts, containment)]
+                rows = [(ids[text], *found) for text, *found in _all_licenses(scanner, texts, containment)]
                 columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],

@@ -90,6 +90,11 @@ def _grouped(texts: list[str]) -> Iterator[np.ndarray]:
     yield from _word_hashes(group) if group else ()
 
 
+def count_words(text: str) -> int:
+    """Number of words of a text, as its shingles are made of."""
+    return len(next(_grouped([text])))
+
+
 def shingle_hashes(texts: list[str], bits: int = 32) -> list[np.ndarray]:
     """Hashes of every run of five words of each text, in text order, ignoring case and signs.
 

@@ -140,6 +140,10 @@ def test_versions_and_whole_license_texts_are_told_apart():
         (header.format("program", "Lesser General Public License", "3"), "LGPL-3.0"),
         (header.format("program", "Affero General Public License", "3"), "AGPL-3.0"),
         ("licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        ("The code is available under the MIT license", "MIT"),
+        ("Distributed under the Boost Software License, Version 1.0. (See accompanying file)", "BSL-1.0"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies", "EPL-1.0"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is", "EPL-2.0"),
     ]
     known = license_notices.all_notices()
     cases += [(texts[-1], name) for name, texts in known.items()]
@@ -148,6 +152,18 @@ def test_versions_and_whole_license_texts_are_told_apart():
     assert [(text, name) for text, name, *_ in found] == [(i, name) for i, (_, name) in enumerate(cases)]
 
 
+def test_declared_licenses():
+    text = "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR MIT. */\nSPDX-License-Identifier:Apache-2.0"
+    assert license_scan.declared_licenses(text) == [("GPL-2.0", 0, 15), ("MIT", 0, 15), ("Apache-2.0", 15, 21)]
+    assert license_scan.declared_licenses("SPDX-License-Identifier: " + "(" * 300_000 + " " * 300_000) == []
+
+
+def test_declarations_and_repeated_rows(docs):
+    rows = [(1, "// SPDX-License-Identifier: MIT"), (1, "// SPDX-License-Identifier: MIT"), (2, "Available under the MIT license. SPDX-License-Identifier: MIT"), (3, None)]
+    got = [(r.doc_id, r.license, r.first_word, r.end_word) for r in license_scan.find_licenses(docs(rows)).collect()]
+    assert sorted(got) == [(1, "MIT", 0, 4), (1, "MIT", 0, 4), (2, "MIT", 0, 5)]
+
+
 # All personal data below is made up for the tests.
 def test_standard_personal_data():
     text = "a@b.co, 10.0.0.255; 10.0.0.256; 4111 1111 1111 1112; +1 (555) 010-9999; +12 34"
