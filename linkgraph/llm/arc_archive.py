@@ -19,6 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph import storage
+from linkgraph.operators.tagging import attach
+from linkgraph.plans.tables import write_table
+
 #: Fields of a record header by format version.
 HEADER_FIELDS = {
     1: ("url", "ip", "date", "content_type", "length"),
@@ -131,19 +135,18 @@ def convert_arc(
     become revisit records that refer to it.  Ties go to the larger identifier.
     Records without an HTTP header become resource records.
     """
-    rank = F.struct((F.col("date") if prefer is None else prefer).alias("prefer"), _record_id().alias("id"), "url")
-    shared = F.when(F.col("payload_bytes") >= min_revisit_bytes, F.col("payload_digest"))
-    kept = (
-        read_arc(spark, source, with_payload=False)
-        .where(shared.isNotNull())
-        .groupBy("payload_digest")
-        .agg(F.max(rank).alias("kept"), F.count("*").alias("captures"))
-        .where("captures > 1")
-        .select(F.col("payload_digest").alias("kept_digest"), "kept")
-    )
-    records = read_arc(spark, source).withColumn("record_id", _record_id())
-    joined = records.join(kept, records.payload_digest == kept.kept_digest, "left")
-    revisit = F.coalesce(F.col("kept.id") != F.col("record_id"), F.lit(False))
+    # Which captures are equal shows in an index without payloads. The payloads themselves
+    # are only joined by record, so the copies of a common page don't meet in one task.
+    prefer = F.col("date") if prefer is None else prefer
+    index = read_arc(spark, source, with_payload=False).where(F.col("payload_bytes") >= min_revisit_bytes)
+    index = index.select("payload_digest", F.struct(prefer.alias("prefer"), _record_id().alias("id"), "url").alias("capture"))
+    index = write_table(index, storage.new_work_dir(spark, "archive-index"))
+    kept = index.groupBy("payload_digest").agg(F.max("capture").alias("kept"), F.count("*").alias("captures"))
+    kept = kept.where("captures > 1").select(F.col("payload_digest").alias("__digest"), "kept")
+    revisits = attach(index, "payload_digest", kept, "__digest", how="inner").where("capture.id <> kept.id")
+    revisits = revisits.select(F.col("capture.id").alias("record_id"), "kept")
+    joined = read_arc(spark, source).withColumn("record_id", _record_id()).join(revisits, "record_id", "left")
+    revisit = F.col("kept").isNotNull()
     http = F.octet_length("http_head") > 0
     block = F.when(revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
     stamp = F.to_timestamp(F.rpad("date", 14, "0"), "yyyyMMddHHmmss")
