@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkgraph.operators.compare import diff_components, validate_components
-from linkgraph.sources.edge_text import edge_list_rows, parse_edge_lines
+from linkgraph.sources.edge_text import edge_list_rows, parse_edge_lines, well_formed_lines
 from linkgraph.sources.labels import read_components, write_components
 from linkgraph.sources.legacy import legacy_labels
 from linkgraph.sources.random_graph import edge_count, random_graph
@@ -58,6 +58,14 @@ def test_strict_read_fails_quoting_the_line(spark):
     assert sorted(tuple(r) for r in ok.collect()) == [(1, 2), (2, 3), (2, 3)]
 
 
+def test_malformed_lines_can_be_taken_out_before_the_strict_read(spark):
+    # Made up for the test: a header, a comment, a line of one field and a decimal among edges.
+    raw = lines(spark, ["src,dst", "1 2", "# note", "", "7", "3,4,x", "1.5 2", "1 2"])
+    kept = well_formed_lines(raw)
+    assert kept.columns == raw.columns
+    assert sorted(map(tuple, edge_list_rows(kept).collect())) == [(1, 2), (1, 2), (3, 4)]
+
+
 @pytest.mark.parametrize("n,f", [(0, 1.0), (1, 3.0), (20, 10.0), (500, 0.2), (3000, 1.0), (400, 30.0)])
 def test_random_graph_laws(spark, n, f):
     rows = [tuple(r) for r in random_graph(spark, n, f, seed=42).collect()]
