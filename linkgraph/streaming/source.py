@@ -13,17 +13,18 @@ EVENT_SCHEMA = (
 
 
 def event_stream(
-    spark: SparkSession, folder: str, name: str = "link_events", files_at_once: int | None = 1
+    spark: SparkSession, folder: str, name: str = "link_events", bytes_at_once: int | None = 1 << 30
 ) -> DataFrame:
     """The table ``<name>.parquet`` of ``folder``, one file or a folder of them, as a stream.
 
-    ``files_at_once`` limits the files of a micro-batch; None takes all that have arrived,
-    which makes the order of the files of a stored table irrelevant.
+    ``bytes_at_once`` limits the size of a micro-batch, not its number of files, so that many
+    small files that have gathered cost no more than a large one.  None takes all that have
+    arrived, which makes the order of the files of a stored table irrelevant.
     """
     table = f"{folder.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.format("parquet").schema(EVENT_SCHEMA)
-    if files_at_once is not None:
-        reader = reader.option("maxFilesPerTrigger", files_at_once)
+    if bytes_at_once is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_at_once)
     if storage.is_folder(spark, table):
         return reader.load(table)
     # A stream reads folders only, so a single file is picked out of its folder.

@@ -6,7 +6,7 @@ import pytest
 
 from linkgraph.streaming.ingest import ingest_events, read_ingested
 from linkgraph.streaming.labels import current_labels, maintain_labels
-from linkgraph.streaming.source import EVENT_SCHEMA, event_stream
+from linkgraph.streaming.source import EVENT_SCHEMA, event_stream, run_to_end
 from linkgraph.streaming.watermark import follow_windows, late_deliveries, window_link_counts
 
 T0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -145,3 +145,15 @@ def test_event_table_in_several_files(spark, tmp_path):
     (tmp_path / "table" / "epoch=0" / "_temporary").mkdir(parents=True)
     ingest_events(event_stream(spark, str(tmp_path)), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
     assert read_ingested(spark, f"{tmp_path}/table").count() == 30
+
+
+def test_many_small_files_make_one_micro_batch(spark, tmp_path):
+    for number in range(5):
+        rows = spark.range(number, number + 1).selectExpr(
+            "id event_id", "id src", "id + 1 dst", "'email' rule", "timestamp'2026-07-01' event_time",
+            "timestamp'2026-07-01' arrival_time", "id batch_id",
+        )
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/link_events.parquet")
+    batches = []
+    run_to_end(event_stream(spark, str(tmp_path)), lambda batch, epoch: batches.append(batch.count()), f"{tmp_path}/checkpoint")
+    assert batches == [5]
