@@ -10,12 +10,12 @@ labels overlaid with the latest change of every node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph import storage
 from linkgraph.operators.components import connected_components
-from linkgraph.operators.incremental import label_moves
+from linkgraph.operators.incremental import apply_changes, label_moves
 from linkgraph.operators.tagging import attach
 from linkgraph.plans.tables import link_edges, write_table
 from linkgraph.streaming.source import event_stream, run_to_end
@@ -27,21 +27,16 @@ def current_labels(spark: SparkSession, table: str, before_epoch: int | None = N
     With ``before_epoch`` only changes of earlier epochs count, which is the
     state a replayed epoch must start from.
     """
-    base = spark.read.parquet(f"{table}/base").select("node", "component_id", F.lit(-1).alias("epoch"))
+    base = spark.read.parquet(f"{table}/base").select("node", "component_id")
     if not storage.exists(spark, f"{table}/changes"):
-        return base.drop("epoch")
+        return base
     # A stopped first write leaves a folder without files, which has no schema of its own.
     changes = spark.read.schema("node bigint, component_id bigint, epoch int").parquet(f"{table}/changes")
     if before_epoch is not None:
         changes = changes.where(F.col("epoch") < before_epoch)
-    latest = Window.partitionBy("node").orderBy(F.desc("epoch"))
-    # A node has one base row plus at most one row per epoch that changed it.
-    return (
-        base.unionByName(changes)
-        .withColumn("__rank", F.row_number().over(latest))
-        .where(F.col("__rank") == 1)
-        .select("node", "component_id")
-    )
+    # Only the changed nodes are grouped; the base labels are many more.
+    latest = changes.groupBy("node").agg(F.max(F.struct("epoch", "component_id"))["component_id"].alias("component_id"))
+    return apply_changes(base, latest)
 
 
 def relabel_touched(labels: DataFrame, batch_edges: DataFrame) -> DataFrame:
