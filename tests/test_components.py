@@ -135,6 +135,17 @@ def test_pruning_finished_stars_keeps_labels(edges):
     assert min(sizes[4:]) < state.count() / 2
 
 
+def test_leaves_leave_the_working_state_while_their_component_contracts(edges):
+    path = [(i, i + 1) for i in range(10)]
+    leaves = [(i, 1000 + 20 * i + k) for i in range(10) for k in range(20)]
+    sizes = []
+    state, _, done, _ = star_forest(
+        canonical_links(edges(path + leaves)), prune_every=1, on_round=lambda step, changed, rows: sizes.append(rows)
+    )
+    assert done and sizes[1] < 20
+    assert {tuple(r) for r in state.collect()} == {(v, 0) for pair in path + leaves for v in pair if v}
+
+
 def test_pruned_run_resumes(spark, edges, tmp_path):
     pairs = random_union(9, graphs=40) + [(i, i + 1) for i in range(50_000, 50_200)]
     links = canonical_links(edges(pairs))
