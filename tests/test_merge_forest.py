@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from linkgraph.operators.merge_forest import merge_order
+from linkgraph import storage
+from linkgraph.operators.merge_forest import _members, merge_order
 from linkgraph.plans.evidence import link_strengths, score_thresholds, strongest_links
 from tests.sequential import Components
 
@@ -57,6 +58,16 @@ def test_merges_of_random_graphs(spark):
     assert {row.ask: row.joined for row in found.pairs.collect()} == met
 
 
+def test_long_trees_of_picks_take_few_steps(spark, monkeypatch):
+    # A chain of 200 nodes, each of which picked the one before, and a pair of its own.
+    picks = [(0, 1, 1, True), *((i, i, i - 1, False) for i in range(1, 200)), (500, 900, 501, True), (501, 900, 500, False)]
+    steps, new_work_dir = [], storage.new_work_dir
+    monkeypatch.setattr(storage, "new_work_dir", lambda *args: steps.append(args) or new_work_dir(*args))
+    found = _members(spark.createDataFrame(picks, "node long, rank long, other long, ahead boolean"))
+    assert {row.node: row.tree for row in found.collect()} == {node: 500 if node >= 500 else 0 for node, *_ in picks}
+    assert found.count() == len(picks) and len(steps) <= 9
+
+
 @pytest.fixture(scope="module")
 def scored():
     """Edge rows with ties, missing and NaN scores, copies, loops and null ends; all invented."""
