@@ -61,10 +61,14 @@ def validate_components_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def component_changes_since_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Nodes labelled differently as of 2026-04-01 than on the whole edge table."""
+    """Nodes labelled differently as of 2026-04-01 than on the whole edge table.
+
+    The later labels extend the earlier ones by the other rows, undated ones included.
+    """
     edges = link_edges(spark, tables)
-    earlier = edges.where(F.col("linked_at") < F.lit(SNAPSHOT_CUTOFF))
-    return diff_components(connected_components(earlier), connected_components(edges)).orderBy("node")
+    known = F.coalesce(F.col("linked_at") < F.lit(SNAPSHOT_CUTOFF), F.lit(False))
+    earlier = write_table(connected_components(edges.where(known)), storage.new_work_dir(spark, "earlier-labels"))
+    return diff_components(earlier, extend_labels(earlier, edges.where(~known).select("src", "dst"))).orderBy("node")
 
 
 def legacy_label_diff_job(spark: SparkSession, tables: str) -> DataFrame:

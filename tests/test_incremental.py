@@ -1,9 +1,11 @@
 """Extending labels by contracting the new links alone."""
 
+import datetime as dt
 import random
 
 from linkgraph import connected_components
 from linkgraph.operators import incremental
+from linkgraph.plans import comparisons
 from linkgraph.streaming.labels import relabel_touched
 from tests.helpers import union_find_labels
 
@@ -45,3 +47,14 @@ def test_contracted_graph_is_bounded_by_the_new_links(edges, monkeypatch):
     extended = dict(map(tuple, incremental.extend_labels(labels, edges([(77, 1001), (5, 2000)])).collect()))
     assert contracted == [3]
     assert len(extended) == 503 and set(extended.values()) == {0}
+
+
+def test_changes_since_a_date_extend_the_earlier_labels(spark, tmp_path, monkeypatch):
+    before, after = dt.datetime(2026, 3, 1), dt.datetime(2026, 5, 1)
+    rows = [(1, 2, before), (3, 4, before), (5, None, before), (2, 3, after), (6, 5, None), (7, None, None), (1, 2, after)]
+    spark.createDataFrame(rows, "src long, dst long, linked_at timestamp").write.parquet(f"{tmp_path}/link_edges.parquet")
+    whole = []
+    monkeypatch.setattr(comparisons, "connected_components", lambda edges: whole.append(edges.count()) or connected_components(edges))
+    found = comparisons.component_changes_since_job(spark, str(tmp_path)).collect()
+    assert list(map(tuple, found)) == [(3, 3, 1), (4, 3, 1), (6, None, 5), (7, None, 7)]
+    assert whole == [3]
