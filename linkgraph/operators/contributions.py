@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkgraph import storage
 from linkgraph.operators.components import connected_components
-from linkgraph.operators.tagging import attach, label_of
+from linkgraph.operators.tagging import attach, label_of, replace_ends
 from linkgraph.plans.tables import write_table
 
 
@@ -24,24 +24,17 @@ def _save(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, storage.new_work_dir(df.sparkSession, f"contributions-{name}"))
 
 
-def _relabelled(links: DataFrame, lookup: DataFrame, value: str) -> DataFrame:
-    """Replace both ends by their ``value`` in ``lookup`` (``__node`` and value); ends without one stay."""
-    for end in ("a", "b"):
-        links = attach(links, end, lookup, "__node").withColumn(end, F.coalesce(value, end)).drop(value)
-    return links
-
-
 def _contracted(links: DataFrame, by: DataFrame) -> DataFrame:
     """``links`` between the components of ``by`` (``src, dst``), without repeats and loops."""
     labels = _save(label_of(connected_components(by)), "labels")
-    links = _relabelled(links, labels, "component_id").where("a <> b")
+    links = replace_ends(links, ("a", "b"), labels, "component_id").where("a <> b")
     return _save(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "number").distinct(), "links")
 
 
 def _numbered(links: DataFrame) -> DataFrame:
     """The same links between nodes numbered from 0, so that numbers can be doubled."""
     nodes = links.select(F.explode(F.array("a", "b")).alias("__node")).distinct()
-    return _relabelled(links, _save(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes"), "id")
+    return replace_ends(links, ("a", "b"), _save(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes"), "id")
 
 
 def group_contributions(links: DataFrame, group: Column | str) -> DataFrame:

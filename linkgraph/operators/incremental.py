@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkgraph import storage
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.graph import canonical_links
-from linkgraph.operators.tagging import attach, label_of
+from linkgraph.operators.tagging import attach, label_of, replace_ends
 from linkgraph.plans.tables import write_table
 from linkgraph.sources.edges import edge_table
 
@@ -32,9 +32,7 @@ def label_moves(labels: DataFrame, new_edges: DataFrame, **options) -> tuple[Dat
     known = write_table(
         labels.join(ends, "node").select("node", "component_id"), storage.new_work_dir(spark, "known-ends")
     )
-    for end in ("src", "dst"):
-        rows = attach(rows, end, label_of(known, "__label"), "__node")
-        rows = rows.withColumn(end, F.coalesce("__label", end)).drop("__label")
+    rows = replace_ends(rows, ("src", "dst"), label_of(known, "__label"), "__label")
     merged = connected_components(rows, **options)
     merged = write_table(merged, storage.new_work_dir(spark, "merged-labels"))
     old = known.select(F.col("component_id").alias("node")).distinct()

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from linkgraph import connected_components
-from linkgraph.operators.components import star_forest
+from linkgraph.operators.components import _small_star, star_forest
 from linkgraph.operators.graph import canonical_links
 from linkgraph.operators.skew import find_hot_keys, lookup_join
 from tests.helpers import union_find_labels
@@ -102,6 +102,20 @@ def test_restart_resumes_from_saved_state(spark, edges, tmp_path):
     assert {tuple(r) for r in state.collect()} == {(i, 0) for i in range(1, 201)}
 
 
+def test_small_star_gives_one_link_for_each(spark):
+    # 9 is linked to 1, 2 and 3, and 7 to 2.
+    links = spark.createDataFrame([(9, 1), (9, 2), (9, 3), (7, 2)], "hi long, lo long")
+    got = sorted((r["hi"], r["lo"]) for r in _small_star(links, []).collect())
+    assert got == [(2, 1), (3, 1), (7, 2), (9, 1)]
+
+
+def test_labels_are_read_off_the_forest_without_joining_the_edges(edges):
+    pairs = [(1, 2), (2, 3), (5, 5), (None, 6), (7, None), (3, None), (None, None), (2, 2)]
+    labels = connected_components(edges(pairs))
+    assert "Join" not in labels._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(tuple, labels.collect())) == [(1, 1), (2, 1), (3, 1), (5, 5), (6, 6), (7, 7)]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
